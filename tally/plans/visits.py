@@ -22,11 +22,18 @@ from tally.functions.agents import BROWSER_RULES, UNKNOWN_BROWSER, browser_label
 from tally.functions.dates import month_name, parse_iso_date, year_month_name
 from tally.functions.text import field, is_decimal_number, is_int32, split_fields
 from tally.operators.topk import top_k
+from tally.session import scratch_path
+from tally.sources.jdbc import embedded_database_url, read_table, write_table
 from tally.sources.logs import read_log_folder
 
 # Log folder read when a job is given no path, relative to the working directory.
 DEFAULT_LOG_PATH = "src/main/resources/data/uservisits"
 DEFAULT_TOP_K = 10
+# Database table the browser report is stored in.
+REPORT_TABLE = "user_visit"
+# Column DDL for the stored report; plain VARCHARs keep string equality usable in
+# every database.
+REPORT_COLUMN_TYPES = "browser VARCHAR(4000), date VARCHAR(64)"
 
 # Positions of the fields of a clean line (0-based).
 SOURCE_IP, DEST_URL, VISIT_DATE, AD_REVENUE, USER_AGENT = 0, 1, 2, 3, 4
@@ -247,6 +254,48 @@ def top_countries_from_log_folder(spark: SparkSession, log_path: str = DEFAULT_L
     return top_countries(read_log_folder(spark, log_path), k)
 
 
+def store_browser_report(counts: DataFrame, url: str, table: str = REPORT_TABLE,
+                         properties: dict | None = None) -> None:
+    """Create ``table`` and insert the browser-by-month counts; fails if the table exists.
+
+    The counts are at most a few hundred rows, so they are written from one
+    partition in a single transaction.
+    """
+    write_table(counts.coalesce(1), url, table, properties, mode="errorifexists",
+                column_types=REPORT_COLUMN_TYPES)
+
+
+def read_browser_report(spark: SparkSession, url: str, table: str = REPORT_TABLE,
+                        properties: dict | None = None, partitions: int | None = None,
+                        max_number: int | None = None) -> DataFrame:
+    """The stored report read back whole, in report order.
+
+    With ``partitions`` and ``max_number`` (an upper estimate of the largest
+    count) the table is read as that many parallel ranges of ``number``.
+    """
+    if partitions and max_number:
+        stored = read_table(spark, url, table, properties, partition_column="number",
+                            lower_bound=0, upper_bound=max_number, num_partitions=partitions)
+    else:
+        stored = read_table(spark, url, table, properties)
+    return report_order(stored.select("browser", "date", "number"))
+
+
+def browser_month_report(spark: SparkSession, lines: DataFrame, url: str,
+                         table: str = REPORT_TABLE, properties: dict | None = None) -> DataFrame:
+    """Count visits per browser and month, store them in ``table`` and return the read-back rows."""
+    store_browser_report(browser_month_counts(lines), url, table, properties)
+    return read_browser_report(spark, url, table, properties)
+
+
+def browser_month_report_from_log_folder(spark: SparkSession, url: str,
+                                         log_path: str = DEFAULT_LOG_PATH,
+                                         table: str = REPORT_TABLE,
+                                         properties: dict | None = None) -> DataFrame:
+    """The browser report over every log file under ``log_path``, stored through ``url``."""
+    return browser_month_report(spark, read_log_folder(spark, log_path), url, table, properties)
+
+
 def load_visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``visit_log`` table, ``(file, line)`` as a text scan of the log folder returns it."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/visit_log.parquet")
@@ -306,3 +355,9 @@ def run_unknown_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_repeated_visit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_visit_lines(load_visit_log(spark, tables_dir))
+
+
+def run_browser_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The browser report stored in a fresh embedded database and read back."""
+    name = scratch_path(spark, "report").rsplit("/", 1)[-1].replace("-", "_")
+    return browser_month_report(spark, load_visit_log(spark, tables_dir), embedded_database_url(name))
