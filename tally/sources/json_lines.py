@@ -6,6 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+# Nested schema of vacancy records as the job board delivers them; streaming
+# reads need it declared up front.
+VACANCY_SCHEMA = (
+    "id string, name string, "
+    "salary struct<`from`: bigint, `to`: bigint, currency: string, gross: boolean>, "
+    "address struct<city: string, street: string, building: string, lat: double, lng: double>, "
+    "area struct<id: string, name: string>, employer struct<id: string, name: string>, "
+    "published_at timestamp, archived boolean, "
+    "snippet struct<requirement: string, responsibility: string>, alternate_url string")
+
 # Schema the tag jobs bind post records to; every other attribute is ignored.
 POST_SCHEMA = "_Id string, _Tags string"
 
@@ -60,3 +70,12 @@ def posts_with_tags(posts: DataFrame) -> DataFrame:
     """``(post_id, tags)`` of the posts that carry a tag string."""
     return (posts.where(F.col("_Tags").isNotNull())
             .select(F.col("_Id").alias("post_id"), F.col("_Tags").alias("tags")))
+
+
+def read_vacancies_stream(spark: SparkSession, path: str, fmt: str = "json",
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming vacancy records from fetch files arriving in ``path``, with the declared schema."""
+    reader = spark.readStream.schema(VACANCY_SCHEMA).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)
