@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators.compute_once import ensure_parallelism, with_computed
 from tally.functions.readings import (payload_document, reading_device, reading_message,
                                       reading_millis, reading_value, rejection_reason)
 
@@ -28,17 +29,21 @@ QUARANTINE_COLUMNS = ["partition", "offset", "arrival", "raw", "reason"]
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
-    """Every message with ``reason`` (NULL for readings) and its decoded reading fields."""
-    doc = payload_document(F.col("value"))
-    decoded = messages.select(
+    """Every message with ``reason`` (NULL for readings) and its decoded reading fields.
+
+    Each payload is parsed once; filters on the decoded fields stay above the
+    decoding (see :func:`tally.operators.compute_once.with_computed`).
+    """
+    parsed = messages.select(
         "partition", "offset", F.col("timestamp").alias("arrival"), F.col("value").alias("raw"),
-        doc.alias("doc"))
-    return decoded.select(
-        "partition", "offset", "arrival", "raw",
-        rejection_reason(F.col("raw"), F.col("doc")).alias("reason"),
-        F.timestamp_millis(reading_millis(F.col("doc"))).alias("reading_time"),
-        reading_device(F.col("doc")).alias("device"),
-        reading_value(F.col("doc")).alias("value"))
+        payload_document(F.col("value")).alias("doc"))
+    doc = F.col("doc")
+    return with_computed(parsed, ["partition", "offset", "arrival", "raw"], {
+        "reason": rejection_reason(F.col("raw"), doc),
+        "reading_time": F.timestamp_millis(reading_millis(doc)),
+        "device": reading_device(doc),
+        "value": reading_value(doc),
+    })
 
 
 def readings(messages: DataFrame) -> DataFrame:
@@ -138,7 +143,7 @@ def distinct_devices_by_hour_approx(messages: DataFrame, lg_config_k: int = 14)
 
 
 def load_device_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/device_messages.parquet")
+    return ensure_parallelism(spark.read.parquet(f"{tables_dir.rstrip('/')}/device_messages.parquet"))
 
 
 def run_reading_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.tags import extract_tags, has_tag
+from tally.operators.compute_once import ensure_parallelism
 from tally.operators.broadcast import broadcast_if_small
 from tally.operators.dense_ids import dense_ids
 from tally.operators.topk import top_k
@@ -184,7 +185,8 @@ def tag_affinity_from_json(spark: SparkSession, path: str = DEFAULT_POST_PATH, r
 
 
 def load_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/posts.parquet").select("_Id", "_Tags")
+    return ensure_parallelism(
+        spark.read.parquet(f"{tables_dir.rstrip('/')}/posts.parquet").select("_Id", "_Tags"))
 
 
 def run_post_tags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.roles import (ADMINISTRATOR_KEYWORDS, DESIGNER_KEYWORDS, DEVELOPER_KEYWORDS,
                                    ROLE_KEYWORDS, matched_roles, title_matches)
+from tally.operators.compute_once import ensure_parallelism
 from tally.operators.latest import latest_per_key
 
 # Vacancy file read by the salary jobs when given no path.
@@ -149,7 +150,7 @@ def write_vacancy_current(current: DataFrame, path: str, mode: str = "errorifexi
 
 
 def load_vacancies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/vacancies.parquet")
+    return ensure_parallelism(spark.read.parquet(f"{tables_dir.rstrip('/')}/vacancies.parquet"))
 
 
 def run_developer_salary_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
