@@ -92,6 +92,12 @@ def readings_publish(messages: DataFrame) -> DataFrame:
         reading_message(F.col("reading_time"), F.col("device"), F.col("value")).alias("value"))
 
 
+def publish_readings(messages: DataFrame, topic) -> None:
+    """Write every complete reading of ``messages`` to ``topic`` as a keyless JSON message."""
+    from tally.sources.topics import write_topic
+    write_topic(readings_publish(messages), topic)
+
+
 def device_last_reading(messages: DataFrame) -> DataFrame:
     """Latest reading per device by reading time (ties: larger value), with its first arrival.
 

@@ -130,6 +130,25 @@ def salary_by_role_and_city_current(vacancies: DataFrame,
     return _salary_by_role_and_city(vacancy_current(vacancies), roles)
 
 
+def salary_by_city_sql(vacancies: DataFrame, keywords: Sequence[str],
+                       view: str = "vacancies") -> DataFrame:
+    """:func:`salary_by_city` written as SQL over a temporary view of ``vacancies``.
+
+    Keywords are passed as named parameters, never spliced into the text;
+    Catalyst turns each ``LIKE '%k%'`` into a substring test, so the plan equals
+    the DataFrame version's.
+    """
+    vacancies.createOrReplaceTempView(view)
+    args = {f"k{i}": f"%{k.upper()}%" for i, k in enumerate(keywords)}
+    match = " OR ".join(f"upper(name) LIKE :k{i}" for i in range(len(keywords))) or "FALSE"
+    return vacancies.sparkSession.sql(f"""
+        SELECT address.city AS city, avg(CAST(salary.`from` AS BIGINT)) AS avg_salary
+        FROM {view}
+        WHERE salary.`from` IS NOT NULL AND address.city IS NOT NULL AND ({match})
+        GROUP BY address.city
+        ORDER BY avg_salary DESC, city ASC""", args=args)
+
+
 # --------------------------------------------------------------------------- jobs
 
 

@@ -282,6 +282,14 @@ def read_browser_report(spark: SparkSession, url: str, table: str = REPORT_TABLE
     return report_order(stored.select("browser", "date", "number"))
 
 
+def read_browser_report_sql(spark: SparkSession, url: str, table: str = REPORT_TABLE,
+                            properties: dict | None = None) -> DataFrame:
+    """The stored report through a temporary view and SQL, in report order."""
+    read_table(spark, url, table, properties).createOrReplaceTempView("user_visit_report")
+    return spark.sql("SELECT browser, date, number FROM user_visit_report "
+                     "ORDER BY browser ASC, number DESC, date ASC")
+
+
 def browser_month_report(spark: SparkSession, lines: DataFrame, url: str,
                          table: str = REPORT_TABLE, properties: dict | None = None) -> DataFrame:
     """Count visits per browser and month, store them in ``table`` and return the read-back rows."""

@@ -116,3 +116,11 @@ def test_last_reading_ignores_older_late_copies(spark):
     rows = D.device_last_reading(_topic(spark, payloads)).collect()
     assert [(r.device, r.value, r.arrival) for r in rows] == [
         ("a", 3.0, dt.datetime(2024, 3, 4, 0, 0, 30))]
+
+
+def test_publish_writes_to_a_topic_folder(spark, messages, tmp_dir):
+    from tally.sources.topics import Topic, read_topic
+    topic = Topic("deviceTopic", path=os.path.join(tmp_dir, "topic"))
+    D.publish_readings(messages, topic)
+    again = Counter(spark_rows(D.readings(read_topic(spark, topic)).select("reading_time", "device", "value")))
+    assert again == Counter(spark_rows(D.complete_readings(messages).select("reading_time", "device", "value")))

@@ -101,3 +101,9 @@ def test_current_snapshot_rules(spark):
     got = {r.id: r for r in VC.vacancy_current(_rows(spark, rows)).collect()}
     assert (got["1"].name, got["1"].salary_from, got["1"].snapshots, got["1"].archived) == ("new", 5, 3, True)
     assert (got["2"].name, got["2"].salary_from, got["2"].city, got["2"].snapshots) == ("y", 1, None, 2)
+
+
+def test_sql_view_version_matches(spark, vacancies):
+    for keywords in (VC.DEVELOPER_KEYWORDS, VC.DESIGNER_KEYWORDS, ("o'brien",)):
+        assert spark_rows(VC.salary_by_city_sql(vacancies, keywords)) == \
+            spark_rows(VC.salary_by_city(vacancies, keywords))

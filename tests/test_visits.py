@@ -155,3 +155,12 @@ def test_plans_stay_in_the_jvm_and_use_top_k(spark, log):
     for job in (V.browser_month_counts, V.visit_log_parse, V.unknown_user_agents):
         text = job(log)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_report_read_back_through_sql_view(spark, sf_dir, log):
+    from tally.sources.jdbc import embedded_database_url
+    url = embedded_database_url("report_sql_view")
+    V.store_browser_report(V.browser_month_counts(log), url)
+    expected = duckdb_rows(reference_sql("visits", "browser_month_report"), sf_dir)
+    assert spark_rows(V.read_browser_report_sql(spark, url)) == expected
+    assert spark_rows(V.read_browser_report(spark, url, partitions=3, max_number=1000)) == expected
