@@ -57,6 +57,23 @@ def malformed_device_messages(messages: DataFrame) -> DataFrame:
             .select(*QUARANTINE_COLUMNS))
 
 
+def decode_topic_to_tables(messages: DataFrame, readings_path: str, quarantine_path: str,
+                           mode: str = "errorifexists") -> None:
+    """Write readings to ``readings_path`` and undecodable messages to ``quarantine_path``.
+
+    Payloads are decoded once; the decoded rows are persisted for the two
+    writes and released afterwards.
+    """
+    decoded = decoded_messages(messages).persist()
+    try:
+        decoded.where(F.col("reason").isNull()).select(*READING_COLUMNS) \
+            .write.mode(mode).parquet(readings_path)
+        decoded.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS) \
+            .write.mode(mode).parquet(quarantine_path)
+    finally:
+        decoded.unpersist()
+
+
 def value_stats(df: DataFrame, *keys) -> DataFrame:
     """``readings`` (non-NULL values), ``min``, ``max`` and ``avg`` of ``value`` per key."""
     aggs = [F.count("value").alias("readings"), F.min("value").alias("min"),

@@ -161,6 +161,21 @@ def malformed_visit_lines(lines: DataFrame) -> DataFrame:
     return malformed_lines(judged_lines(lines))
 
 
+def parse_log_to_tables(lines: DataFrame, visits_path: str, quarantine_path: str,
+                        mode: str = "errorifexists") -> None:
+    """Write typed visits to ``visits_path`` and malformed lines to ``quarantine_path``.
+
+    The lines are judged once: the judged rows are persisted for the two
+    writes and released afterwards.
+    """
+    judged = judged_lines(lines).persist()
+    try:
+        well_formed_visits(judged).write.mode(mode).parquet(visits_path)
+        malformed_lines(judged).write.mode(mode).parquet(quarantine_path)
+    finally:
+        judged.unpersist()
+
+
 # --------------------------------------------------------------------------- browsers and months
 
 
