@@ -11,6 +11,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(module: str, name: str) -> str:
+def sql_text(module: str, name: str) -> str:
     """Text of ``<module>_sql/<name>.sql`` shipped beside ``tally.plans.<module>``."""
     return resources.files(__name__).joinpath(f"{module}_sql", f"{name}.sql").read_text("utf-8")

@@ -30,6 +30,9 @@ from tally.sources.logs import read_log_folder
 # Log folder read when a job is given no path, relative to the working directory.
 DEFAULT_LOG_PATH = "src/main/resources/data/uservisits"
 DEFAULT_TOP_K = 10
+# Database the browser report is stored in when no URL is given, and its user.
+DEFAULT_REPORT_URL = embedded_database_url("testdb")
+DEFAULT_REPORT_USER = "sa"
 # Database table the browser report is stored in.
 REPORT_TABLE = "user_visit"
 # Column DDL for the stored report; plain VARCHARs keep string equality usable in
@@ -312,12 +315,17 @@ def browser_month_report(spark: SparkSession, lines: DataFrame, url: str,
     return read_browser_report(spark, url, table, properties)
 
 
-def browser_month_report_from_log_folder(spark: SparkSession, url: str,
-                                         log_path: str = DEFAULT_LOG_PATH,
+def browser_month_report_from_log_folder(spark: SparkSession, log_path: str = DEFAULT_LOG_PATH,
+                                         url: str = DEFAULT_REPORT_URL,
                                          table: str = REPORT_TABLE,
                                          properties: dict | None = None) -> DataFrame:
-    """The browser report over every log file under ``log_path``, stored through ``url``."""
-    return browser_month_report(spark, read_log_folder(spark, log_path), url, table, properties)
+    """The browser report over every log file under ``log_path``, stored through ``url``.
+
+    Without a URL the report goes to an in-memory embedded database, which
+    only the driver's JVM sees; pass a shared database's URL on a cluster.
+    """
+    props = {"user": DEFAULT_REPORT_USER} if properties is None else properties
+    return browser_month_report(spark, read_log_folder(spark, log_path), url, table, props)
 
 
 def load_visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.plans import devices as D
-from tally.plans import reference_sql
+from tally.plans import sql_text
 
 from helpers import assert_same_rows, duckdb_rows, spark_rows
 
@@ -32,17 +32,17 @@ def messages(spark, sf_dir):
 
 @pytest.mark.parametrize("name,job", CHECKED, ids=[c[0] for c in CHECKED])
 def test_matches_duckdb(spark, sf_dir, messages, name, job):
-    assert_same_rows(spark_rows(job(messages)), duckdb_rows(reference_sql("devices", name), sf_dir))
+    assert_same_rows(spark_rows(job(messages)), duckdb_rows(sql_text("devices", name), sf_dir))
 
 
 def test_approximate_jobs_stay_within_bounds(spark, sf_dir, messages):
-    exact = dict(duckdb_rows(reference_sql("devices", "distinct_devices_by_hour_exact"), sf_dir))
+    exact = dict(duckdb_rows(sql_text("devices", "distinct_devices_by_hour_exact"), sf_dir))
     approx = dict(spark_rows(D.distinct_devices_by_hour_approx(messages)))
     assert set(approx) == set(exact)
     for hour, true in exact.items():
         assert approx[hour] == true if true < 100 else abs(approx[hour] - true) <= 0.05 * true
 
-    values = dict(duckdb_rows(reference_sql("devices", "reading_values_by_device"), sf_dir))
+    values = dict(duckdb_rows(sql_text("devices", "reading_values_by_device"), sf_dir))
     got = {r[0]: r[1:] for r in spark_rows(D.reading_quantiles_approx(messages))}
     assert set(got) == set(values)
     for device, vals in values.items():

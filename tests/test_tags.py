@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.operators.dense_ids import dense_ids
-from tally.plans import reference_sql
+from tally.plans import sql_text
 from tally.plans import tags as T
 
 from helpers import assert_same_rows, duckdb_rows, spark_rows
@@ -31,7 +31,7 @@ def posts(spark, sf_dir):
 
 @pytest.mark.parametrize("name,job,ordered", CHECKED, ids=[c[0] for c in CHECKED])
 def test_matches_duckdb(spark, sf_dir, posts, name, job, ordered):
-    assert_same_rows(spark_rows(job(posts)), duckdb_rows(reference_sql("tags", name), sf_dir), ordered)
+    assert_same_rows(spark_rows(job(posts)), duckdb_rows(sql_text("tags", name), sf_dir), ordered)
 
 
 def _posts(spark, rows):

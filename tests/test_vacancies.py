@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from tally.plans import reference_sql
+from tally.plans import sql_text
 from tally.plans import vacancies as VC
 
 from helpers import assert_same_rows, duckdb_rows, spark_rows
@@ -31,13 +31,13 @@ def vacancies(spark, sf_dir):
 
 @pytest.mark.parametrize("name,job,ordered", CHECKED, ids=[c[0] for c in CHECKED])
 def test_matches_duckdb(spark, sf_dir, vacancies, name, job, ordered):
-    expected = duckdb_rows(reference_sql("vacancies", name), sf_dir)
+    expected = duckdb_rows(sql_text("vacancies", name), sf_dir)
     assert_same_rows(spark_rows(job(vacancies)), expected, ordered)
 
 
 def test_median_within_rank_error(spark, sf_dir, vacancies):
     values = {(r[0], r[1]): r[2] for r in
-              duckdb_rows(reference_sql("vacancies", "salary_values_by_role_and_city"), sf_dir)}
+              duckdb_rows(sql_text("vacancies", "salary_values_by_role_and_city"), sf_dir)}
     got = {(r[0], r[1]): r[2] for r in spark_rows(VC.salary_median_by_role_city_approx(vacancies))}
     assert set(got) == set(values)
     for key, sal in values.items():

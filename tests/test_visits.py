@@ -6,7 +6,7 @@ import os
 
 import pytest
 from tally.functions.agents import browser_label
-from tally.plans import reference_sql
+from tally.plans import sql_text
 from tally.plans import visits as V
 from tally.sources.logs import read_log_folder
 
@@ -35,16 +35,16 @@ def log(spark, sf_dir):
 
 @pytest.mark.parametrize("name,job,ordered", CHECKED, ids=[c[0] for c in CHECKED])
 def test_matches_duckdb(spark, sf_dir, log, name, job, ordered):
-    assert_same_rows(spark_rows(job(log)), duckdb_rows(reference_sql("visits", name), sf_dir), ordered)
+    assert_same_rows(spark_rows(job(log)), duckdb_rows(sql_text("visits", name), sf_dir), ordered)
 
 
 def test_browser_report_order_matches_duckdb(spark, sf_dir, log):
     actual = spark_rows(V.report_order(V.browser_month_counts(log)))
-    assert actual == duckdb_rows(reference_sql("visits", "browser_month_report"), sf_dir)
+    assert actual == duckdb_rows(sql_text("visits", "browser_month_report"), sf_dir)
 
 
 def test_approximate_jobs_stay_within_bounds(spark, sf_dir, log):
-    exact = dict(duckdb_rows(reference_sql("visits", "distinct_visitors_by_country_exact"), sf_dir))
+    exact = dict(duckdb_rows(sql_text("visits", "distinct_visitors_by_country_exact"), sf_dir))
     approx = dict(spark_rows(V.distinct_visitors_by_country_approx(log)))
     assert set(approx) == set(exact)
     for country, true in exact.items():
@@ -161,6 +161,6 @@ def test_report_read_back_through_sql_view(spark, sf_dir, log):
     from tally.sources.jdbc import embedded_database_url
     url = embedded_database_url("report_sql_view")
     V.store_browser_report(V.browser_month_counts(log), url)
-    expected = duckdb_rows(reference_sql("visits", "browser_month_report"), sf_dir)
+    expected = duckdb_rows(sql_text("visits", "browser_month_report"), sf_dir)
     assert spark_rows(V.read_browser_report_sql(spark, url)) == expected
     assert spark_rows(V.read_browser_report(spark, url, partitions=3, max_number=1000)) == expected
