@@ -13,7 +13,7 @@ tags are reconstructed, so scores sit just under 1.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.tags import extract_tags, has_tag
@@ -173,6 +173,88 @@ def tag_factors(posts: DataFrame, model_path: str, rank: int = RANK, max_iter: i
     return model.tag_factors()
 
 
+def _score_chunk(users: DataFrame, tag_ids, tag_matrix, k: int) -> DataFrame:
+    """Top ``k`` uncarried tags of one tag chunk for every post, scored in Arrow batches."""
+    import numpy as np
+    import pandas as pd
+
+    spark = users.sparkSession
+    shared = spark.sparkContext.broadcast((np.asarray(tag_ids, dtype=np.int32),
+                                           np.asarray(tag_matrix, dtype=np.float32)))
+
+    def score(batches):
+        ids, matrix = shared.value
+        for pdf in batches:
+            for start in range(0, len(pdf), 512):
+                part = pdf.iloc[start:start + 512]
+                if part.empty:
+                    continue
+                factors = np.stack(part["features"].to_numpy()).astype(np.float32)
+                scores = factors @ matrix.T
+                for row, carried in enumerate(part["carried"]):
+                    if carried is not None and len(carried):
+                        scores[row, np.isin(ids, np.asarray(carried, dtype=np.int32))] = -np.inf
+                take = min(k, scores.shape[1])
+                best = np.argpartition(-scores, take - 1, axis=1)[:, :take]
+                rows = np.repeat(part["post_index"].to_numpy(), take)
+                chosen = best.reshape(-1)
+                values = np.take_along_axis(scores, best, axis=1).reshape(-1)
+                keep = np.isfinite(values)
+                yield pd.DataFrame({"post_index": rows[keep], "tag_id": ids[chosen][keep],
+                                    "score": values[keep].astype(np.float64)})
+
+    return users.mapInPandas(score, "post_index int, tag_id int, score double")
+
+
+def tag_recommendations_from_model(model: TagModel, k: int = DEFAULT_TOP_K,
+                                   max_broadcast_tags: int = 200_000) -> DataFrame:
+    """For every post, the ``k`` best-scoring tags it does not carry yet.
+
+    Each post's factor vector is multiplied by the tag-factor matrix inside
+    ``mapInPandas`` (NumPy on Arrow batches), so no post-tag pair is ever a
+    row: only each post's top ``k`` leave the task. The matrix is broadcast
+    in chunks of at most ``max_broadcast_tags`` tags (each chunk's size is
+    thereby bounded); with several chunks the per-chunk top lists, at most
+    ``k`` per chunk and post, are merged per post. Ties in score go to the
+    smaller tag id.
+    """
+    spark = model.interactions.sparkSession
+    carried = (model.interactions.groupBy("post_index")
+               .agg(F.collect_set("tag_id").alias("carried")))
+    users = (model.model.userFactors.select(F.col("id").alias("post_index"), "features")
+             .join(carried, "post_index", "left"))
+    items = model.model.itemFactors.select(F.col("id").alias("tag_id"), "features")
+    n_tags = items.count()
+    chunks = max(1, -(-n_tags // max_broadcast_tags))
+    tops = []
+    for chunk in range(chunks):
+        part = items.where(F.col("tag_id") % chunks == chunk).orderBy("tag_id").collect()
+        if not part:
+            continue
+        tops.append(_score_chunk(users, [r.tag_id for r in part], [r.features for r in part], k))
+    merged = tops[0]
+    for extra in tops[1:]:
+        merged = merged.unionByName(extra)
+    if chunks > 1:
+        merged = (merged.groupBy("post_index")
+                  .agg(F.slice(F.sort_array(F.collect_list(F.struct(
+                      (-F.col("score")).alias("neg"), "tag_id"))), 1, k).alias("best"))
+                  .select("post_index", F.explode("best").alias("b"))
+                  .select("post_index", F.col("b.tag_id").alias("tag_id"), (-F.col("b.neg")).alias("score")))
+    ranked = merged.withColumn("rank", F.row_number().over(
+        Window.partitionBy("post_index").orderBy(F.desc("score"), F.asc("tag_id"))))
+    posts = model.interactions.select("post_index", "post_id").distinct()
+    return (ranked.join(posts, "post_index").join(broadcast_if_small(model.dictionary), "tag_id")
+            .select("post_id", F.col("rank").cast("int").alias("rank"), "tag", "score"))
+
+
+def tag_recommendations(posts: DataFrame, k: int = DEFAULT_TOP_K, rank: int = RANK,
+                        max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
+                        seed: int = SEED) -> DataFrame:
+    """Fit the post-by-tag model and recommend each post its ``k`` best new tags."""
+    return tag_recommendations_from_model(fit_tag_model(posts, rank, max_iter, reg_param, seed), k)
+
+
 # --------------------------------------------------------------------------- jobs
 
 
@@ -224,3 +306,7 @@ def run_tag_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def posts_json_tags(spark: SparkSession, path: str) -> DataFrame:
     """``(post_id, tags)`` of post JSON lines read through the declared two-field schema."""
     return posts_with_tags(read_posts_json(spark, path))
+
+
+def run_tag_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tag_recommendations(load_posts(spark, tables_dir))

@@ -98,3 +98,32 @@ def test_ids_beyond_32_bits(spark):
     rows = T.tag_affinity(posts, rank=5, max_iter=5).collect()
     assert {r.post_id for r in rows} == {big + i for i in range(40)}
     assert len(rows) == 80
+
+
+def test_recommendations_match_brute_force(spark, posts):
+    import numpy as np
+    model = T.fit_tag_model(posts, rank=8, max_iter=5)
+    users = {r.id: np.array(r.features, dtype=np.float64) for r in model.model.userFactors.collect()}
+    items = {r.id: np.array(r.features, dtype=np.float64) for r in model.model.itemFactors.collect()}
+    names = {r.tag_id: r.tag for r in model.dictionary.collect()}
+    post_of = {r.post_index: r.post_id for r in model.interactions.select("post_index", "post_id").distinct().collect()}
+    carried = {}
+    for r in model.interactions.select("post_index", "tag_id").collect():
+        carried.setdefault(r.post_index, set()).add(r.tag_id)
+    k = 5
+    expected = {}
+    for p, x in users.items():
+        scored = sorted(((-(x @ y), t) for t, y in items.items() if t not in carried.get(p, set())))
+        expected[post_of[p]] = [(names[t], -s) for s, t in scored[:k]]
+    for chunk_size in (10_000, 7):
+        got = {}
+        for r in T.tag_recommendations_from_model(model, k=k, max_broadcast_tags=chunk_size).collect():
+            got.setdefault(r.post_id, []).append((r.rank, r.tag, r.score))
+        assert set(got) == set(expected)
+        for post, rows in got.items():
+            rows.sort()
+            assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
+            assert len(rows) == min(k, len(items) - len(carried[next(p for p, q in post_of.items() if q == post)]))
+            for (rank, tag, score), (etag, escore) in zip(rows, expected[post]):
+                assert abs(score - escore) <= 1e-4
+            assert [s for _, _, s in rows] == sorted((s for _, _, s in rows), reverse=True)
