@@ -215,10 +215,9 @@ def tag_recommendations_from_model(model: TagModel, k: int = DEFAULT_TOP_K,
     row: only each post's top ``k`` leave the task. The matrix is broadcast
     in chunks of at most ``max_broadcast_tags`` tags (each chunk's size is
     thereby bounded); with several chunks the per-chunk top lists, at most
-    ``k`` per chunk and post, are merged per post. Ties in score go to the
-    smaller tag id.
+    ``k`` per chunk and post, are merged per post. Rows are ranked by score,
+    then tag id.
     """
-    spark = model.interactions.sparkSession
     carried = (model.interactions.groupBy("post_index")
                .agg(F.collect_set("tag_id").alias("carried")))
     users = (model.model.userFactors.select(F.col("id").alias("post_index"), "features")
