@@ -164,3 +164,10 @@ def test_report_read_back_through_sql_view(spark, sf_dir, log):
     expected = duckdb_rows(sql_text("visits", "browser_month_report"), sf_dir)
     assert spark_rows(V.read_browser_report_sql(spark, url)) == expected
     assert spark_rows(V.read_browser_report(spark, url, partitions=3, max_number=1000)) == expected
+
+
+def test_custom_rules_with_optional_and_alternative_parts(spark):
+    rules = [("Edg?e/([0-9]+)", "EDGE"), ("Foo|Bar", "FOOBAR"), ("Mozilla", "MOZILLA")]
+    agents = spark.createDataFrame([("Ede/12",), ("Edge/99",), ("xBar",), ("Mozilla",), ("z",)], "a string")
+    got = [r[0] for r in agents.select(browser_label(agents.a, rules)).collect()]
+    assert got == ["EDGE12", "EDGE99", "FOOBAR", "MOZILLA", "UNKNOWN"]
