@@ -1,6 +1,6 @@
 -- Latest reading per device by reading time, ties to the larger value, with first arrival.
 WITH decoded AS (
-    SELECT "partition", "offset", "timestamp" AS arrival, value AS raw, try(decode(value)) AS txt
+    SELECT "partition", "offset", timezone('UTC', "timestamp") AS arrival, value AS raw, try(decode(value)) AS txt
     FROM device_messages
 ),
 judged AS (

@@ -14,5 +14,5 @@ current AS (
            CAST(snapshots AS BIGINT) AS snapshots
     FROM ranked WHERE rk = 1
 )
-SELECT id, published_at, name, salary_from, currency, city, archived, snapshots
+SELECT id, timezone('UTC', published_at) AS published_at, name, salary_from, currency, city, archived, snapshots
 FROM current
