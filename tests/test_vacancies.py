@@ -107,3 +107,30 @@ def test_sql_view_version_matches(spark, vacancies):
     for keywords in (VC.DEVELOPER_KEYWORDS, VC.DESIGNER_KEYWORDS, ("o'brien",)):
         assert spark_rows(VC.salary_by_city_sql(vacancies, keywords)) == \
             spark_rows(VC.salary_by_city(vacancies, keywords))
+
+
+def test_json_scan_with_absent_objects_and_fields(spark, tmp_dir):
+    from tally.sources.json_lines import read_vacancies_json, vacancy_scan_fields
+    # Made-up vacancy records: no record has salary.to, one lacks salary and address.
+    path = os.path.join(tmp_dir, "vacancies.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"id":"1","name":"Разработчик\\u00a0Java","salary":{"from":9007199254740993,"currency":"RUR"},'
+                 '"address":{"city":"Москва"}}\n')
+        fh.write('{"id":"2","name":null}\n')
+        fh.write('{"id":"2","name":null}\n')
+    rows = sorted(tuple(r) for r in vacancy_scan_fields(read_vacancies_json(spark, path)).collect())
+    assert rows == [("1", "Разработчик Java", 9007199254740993, None, "RUR", "Москва"),
+                    ("2", None, None, None, None, None), ("2", None, None, None, None, None)]
+
+
+def test_post_json_scan_keeps_id_digits_and_unusual_tags(spark, tmp_dir):
+    from tally.plans.tags import posts_json_tags
+    # Made-up post records with extra attributes, a missing tag string and odd tag strings.
+    path = os.path.join(tmp_dir, "posts.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"_Id":9007199254740993,"_Tags":"<a><b>","_Body":"<p>x</p>","_Score":-2}\n')
+        fh.write('{"_Id":2,"_Body":"answer"}\n')
+        fh.write('{"_Id":3,"_Tags":""}\n')
+        fh.write('{"_Id":4,"_Tags":"|a|b|"}\n')
+    rows = sorted(tuple(r) for r in posts_json_tags(spark, path).collect())
+    assert rows == [("3", ""), ("4", "|a|b|"), ("9007199254740993", "<a><b>")]
