@@ -55,16 +55,19 @@ def salary_by_city(vacancies: DataFrame, keywords: Sequence[str]) -> DataFrame:
 
 def developer_salary_by_city(vacancies: DataFrame,
                              keywords: Sequence[str] = DEVELOPER_KEYWORDS) -> DataFrame:
+    """Mean lower salary bound of developer vacancies per city, highest first."""
     return salary_by_city(vacancies, keywords)
 
 
 def designer_salary_by_city(vacancies: DataFrame,
                             keywords: Sequence[str] = DESIGNER_KEYWORDS) -> DataFrame:
+    """Mean lower salary bound of designer vacancies per city, highest first."""
     return salary_by_city(vacancies, keywords)
 
 
 def administrator_salary_by_city(vacancies: DataFrame,
                                  keywords: Sequence[str] = ADMINISTRATOR_KEYWORDS) -> DataFrame:
+    """Mean lower salary bound of administrator vacancies per city, highest first."""
     return salary_by_city(vacancies, keywords)
 
 

@@ -67,3 +67,13 @@ def test_parse_and_decode_write_both_tables(spark, sf_dir, tmp_dir):
         "partition", "offset", "arrival", F.lit(None).cast("timestamp"), F.lit(None).cast("string"),
         F.lit(None).cast("double"))).collect())
     assert max(keys.values()) == 1
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_sf_dir, tmp_dir, capsys):
+    from tally.cli import batch_jobs, main
+    assert {"top_countries", "reading_decode", "tag_affinity", "vacancy_current"} <= set(batch_jobs())
+    assert main(["list"]) == 0
+    assert "top_countries\t" in capsys.readouterr().out
+    out = os.path.join(tmp_dir, "top")
+    assert main(["run", "top_countries", "--tables", small_sf_dir, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 10
