@@ -1,8 +1,10 @@
 """Command line: run a batch job over a folder of input tables.
 
-    spark-submit -m tally list
-    spark-submit -m tally run top_countries --tables /data/tables --output /out/top_countries
+    python -m tally list
     python -m tally run visits_by_month --tables /data/tables --show 20
+    zip -r tally.zip tally
+    spark-submit --py-files tally.zip tally/cli.py run top_countries \
+        --tables /data/tables --output /out/top_countries
 
 The tables folder holds ``visit_log.parquet``, ``vacancies.parquet``,
 ``posts.parquet`` and ``device_messages.parquet``. The session's master comes
@@ -73,3 +75,9 @@ def main(argv: list[str] | None = None) -> int:
     else:
         result.show(args.show, truncate=False)
     return 0
+
+
+if __name__ == "__main__":
+    import sys
+
+    sys.exit(main())
