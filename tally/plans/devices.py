@@ -157,7 +157,8 @@ def reading_quantiles_approx(messages: DataFrame, accuracy: int = 10_000) -> Dat
 def distinct_devices_by_hour_approx(messages: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct device names per hour of arrival, from HyperLogLog sketches."""
     named = readings(messages).where(F.col("device").isNotNull())
-    return (named.groupBy(F.date_trunc("hour", "arrival").alias("hour_start"))
+    # A tumbling window is aligned to the epoch whatever the session time zone.
+    return (named.groupBy(F.window("arrival", "1 hour").start.alias("hour_start"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("device", lg_config_k))
                  .cast("double").alias("devices_estimate")))
 
