@@ -32,17 +32,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` (the cluster's shared folder) when the session
-    names one; otherwise, as in local tests, creates a private folder under the
-    system temporary directory and registers it as the checkpoint folder.
+    names one, or the checkpoint folder already set on the context. Only a
+    local-mode session without either (a test, a laptop run) gets a private
+    temporary folder; elsewhere a machine-local folder would not be shared, so
+    the call fails instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor shares")
         root = tempfile.mkdtemp(prefix="tally-")
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
