@@ -138,7 +138,9 @@ def fit_tag_model(posts: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
     checkpoint_root(posts.sparkSession)
     occurrences = post_tags(posts).where(F.col("post_id").isNotNull())
     dictionary = tag_dictionary(posts)
-    interactions = _post_index(_interactions(occurrences, dictionary)).checkpoint(eager=True)
+    # Checkpoint first, so the id-range check and training read the stored rows
+    # instead of extracting tags again.
+    interactions = _post_index(_interactions(occurrences, dictionary).checkpoint(eager=True))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, implicitPrefs=False,
               userCol="post_index", itemCol="tag_id", ratingCol="rating",
               coldStartStrategy="nan")
