@@ -179,6 +179,17 @@ def parse_log_to_tables(lines: DataFrame, visits_path: str, quarantine_path: str
         judged.unpersist()
 
 
+def ad_revenue_by_country(lines: DataFrame) -> DataFrame:
+    """Visits, total and mean ad revenue per country over the well-formed visit rows.
+
+    Only lines that parse into visit rows count, so a shifted or truncated
+    line never adds a wrong number to a country's revenue.
+    """
+    return (visit_log_parse(lines).groupBy("country_code")
+            .agg(F.count(F.lit(1)).alias("visits"), F.sum("ad_revenue").alias("ad_revenue"),
+                 F.avg("ad_revenue").alias("avg_ad_revenue")))
+
+
 # --------------------------------------------------------------------------- browsers and months
 
 
@@ -393,3 +404,7 @@ def run_browser_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The browser report stored in a fresh embedded database and read back."""
     name = scratch_path(spark, "report").rsplit("/", 1)[-1].replace("-", "_")
     return browser_month_report(spark, load_visit_log(spark, tables_dir), embedded_database_url(name))
+
+
+def run_ad_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ad_revenue_by_country(load_visit_log(spark, tables_dir))

@@ -48,11 +48,34 @@ def duckdb_rows(sql: str, sf_dir: str):
     return [tuple(_norm(v) for v in row) for row in rows]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, repr(round(v, 6) if isinstance(v, float) else v))
+                 for v in row)
+
+
 def assert_same_rows(actual, expected, ordered: bool = False):
-    if ordered:
-        assert actual == expected
-    else:
+    """Equal rows (as a multiset unless ``ordered``); floats equal to about 7 digits.
+
+    Sums of doubles depend on the order they are added in, so floats are
+    compared with a relative tolerance rather than exactly.
+    """
+    if not ordered and Counter(actual) == Counter(expected):
+        return
+    left, right = (actual, expected) if ordered else (sorted(actual, key=_sort_key),
+                                                      sorted(expected, key=_sort_key))
+    assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
+    bad = [(a, b) for a, b in zip(left, right) if not _close(a, b)]
+    if bad and not ordered:
         missing = Counter(expected) - Counter(actual)
         extra = Counter(actual) - Counter(expected)
         assert not missing and not extra, (
             f"missing {len(missing)}: {list(missing)[:3]}; extra {len(extra)}: {list(extra)[:3]}")
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:2]}"

@@ -25,6 +25,7 @@ CHECKED = [
     ("visits_by_browser", V.visits_by_browser, False),
     ("unknown_user_agents", V.unknown_user_agents, False),
     ("repeated_visit_lines", V.repeated_visit_lines, False),
+    ("ad_revenue_by_country", V.ad_revenue_by_country, False),
 ]
 
 
