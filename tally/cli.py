@@ -43,6 +43,10 @@ def _summary(name: str, job: Callable) -> str:
 
 
 def _session(app_name: str) -> SparkSession:
+    """The active session unchanged, or a new one with the recommended settings."""
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)

@@ -77,3 +77,4 @@ def test_command_line_lists_and_runs_jobs(spark, small_sf_dir, tmp_dir, capsys):
     out = os.path.join(tmp_dir, "top")
     assert main(["run", "top_countries", "--tables", small_sf_dir, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 10
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
