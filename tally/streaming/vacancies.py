@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans.vacancies import CURRENT_COLUMNS, vacancy_fields
-from tally.streaming.sinks import write_batch
+from tally.streaming.sinks import write_upserts
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 _ORDER = ["published_at", "salary_from", "city", "name", "currency", "archived"]
@@ -30,7 +30,7 @@ def vacancy_current_merge_stream(records: DataFrame, table_path: str, checkpoint
 
     def store(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("id", *[F.col(f"best.{c}").alias(c) for c in _ORDER], "snapshots")
-        write_batch(rows.select(*CURRENT_COLUMNS), table_path, batch_id)
+        write_upserts(rows.select(*CURRENT_COLUMNS), table_path, batch_id, ["id"])
 
     return (merged.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).foreachBatch(store).start())
