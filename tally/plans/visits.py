@@ -59,7 +59,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- countries
 
 
-def _countries(lines: DataFrame) -> DataFrame:
+def country_fields(lines: DataFrame) -> DataFrame:
     """Country field of every line with at least six fields, verbatim."""
     return (with_fields(lines).where(F.col("n_fields") >= COUNTRY_CODE + 1)
             .select(field(F.col("fields"), COUNTRY_CODE).alias("country_code"),
@@ -68,7 +68,7 @@ def _countries(lines: DataFrame) -> DataFrame:
 
 def visits_by_country(lines: DataFrame) -> DataFrame:
     """Visit lines per country code; case, spaces and empty codes are kept apart."""
-    return _countries(lines).groupBy("country_code").agg(F.count(F.lit(1)).alias("visits"))
+    return country_fields(lines).groupBy("country_code").agg(F.count(F.lit(1)).alias("visits"))
 
 
 def top_countries(lines: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -89,7 +89,7 @@ def top_countries_approx(lines: DataFrame, k: int = DEFAULT_TOP_K,
     the distinct codes fit and otherwise carry an error of a few parts in
     ``max_items_tracked`` of all lines.
     """
-    sketch = _countries(lines).agg(
+    sketch = country_fields(lines).agg(
         F.expr(f"approx_top_k(country_code, {int(k)}, {int(max_items_tracked)})").alias("top"))
     return (sketch.select(F.explode("top").alias("t"))
             .select(F.col("t.item").alias("country_code"),
@@ -103,7 +103,7 @@ def distinct_visitors_by_country_approx(lines: DataFrame, lg_config_k: int = 14)
     ``lg_config_k`` = 14 gives a relative standard error near 0.8%; small sets
     are counted exactly by the sketch's coupon list.
     """
-    return (_countries(lines).groupBy("country_code")
+    return (country_fields(lines).groupBy("country_code")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("source_ip", lg_config_k))
                  .cast("double").alias("visitors_estimate")))
 
