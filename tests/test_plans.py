@@ -32,3 +32,17 @@ def test_recommendations_use_python_only_for_scoring(spark, sf_dir):
     plan = tags.run_tag_recommendations(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("table,job", [
+    ("visit_log", visits.top_countries), ("visit_log", visits.visits_by_country),
+    ("visit_log", visits.browser_month_counts), ("visit_log", visits.repeated_visit_lines),
+    ("vacancies", vacancies.salary_by_role_and_city), ("vacancies", vacancies.vacancy_current),
+    ("device_messages", devices.device_stats_per_device), ("device_messages", devices.device_last_reading),
+    ("posts", tags.top_tags),
+], ids=lambda v: v if isinstance(v, str) else v.__name__)
+def test_statistics_shuffle_once(spark, sf_dir, table, job):
+    df = spark.read.parquet(f"{sf_dir}/{table}.parquet")
+    plan = job(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert "partial_" in plan
