@@ -167,6 +167,8 @@ def distinct_devices_by_hour_approx(messages: DataFrame, lg_config_k: int = 14)
 
 
 def load_device_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The device topic as a table; spread over all cores when it scans as fewer partitions,
+    since decoding JSON payloads is the CPU-heavy step."""
     return ensure_parallelism(spark.read.parquet(f"{tables_dir.rstrip('/')}/device_messages.parquet"))
 
 

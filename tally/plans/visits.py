@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tally.functions.agents import BROWSER_RULES, UNKNOWN_BROWSER, browser_label
 from tally.functions.dates import month_name, parse_iso_date, year_month_name
 from tally.functions.text import field, is_decimal_number, is_int32, split_fields
-from tally.operators.compute_once import ensure_parallelism, with_computed
+from tally.operators.compute_once import with_computed
 from tally.operators.topk import top_k
 from tally.session import scratch_path
 from tally.sources.jdbc import embedded_database_url, read_table, write_table
@@ -341,7 +341,7 @@ def browser_month_report_from_log_folder(spark: SparkSession, log_path: str = DE
 
 def load_visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``visit_log`` table, ``(file, line)`` as a text scan of the log folder returns it."""
-    return ensure_parallelism(spark.read.parquet(f"{tables_dir.rstrip('/')}/visit_log.parquet"))
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/visit_log.parquet")
 
 
 def run_top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
