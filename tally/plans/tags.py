@@ -192,9 +192,15 @@ def _score_chunk(users: DataFrame, tag_ids, tag_matrix, k: int) -> DataFrame:
                     continue
                 factors = np.stack(part["features"].to_numpy()).astype(np.float32)
                 scores = factors @ matrix.T
-                for row, carried in enumerate(part["carried"]):
-                    if carried is not None and len(carried):
-                        scores[row, np.isin(ids, np.asarray(carried, dtype=np.int32))] = -np.inf
+                # Exclude tags a post already carries: ids are sorted, so each
+                # carried id is located by binary search, all rows at once.
+                carried = [np.asarray(c if c is not None else [], dtype=np.int32)
+                           for c in part["carried"]]
+                rows_of = np.repeat(np.arange(len(carried)), [len(c) for c in carried])
+                wanted = np.concatenate(carried) if carried else np.empty(0, np.int32)
+                cols = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+                hit = ids[cols] == wanted
+                scores[rows_of[hit], cols[hit]] = -np.inf
                 take = min(k, scores.shape[1])
                 best = np.argpartition(-scores, take - 1, axis=1)[:, :take]
                 rows = np.repeat(part["post_index"].to_numpy(), take)
