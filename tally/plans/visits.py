@@ -196,10 +196,12 @@ def ad_revenue_by_country(lines: DataFrame) -> DataFrame:
 def _dated(lines: DataFrame, min_fields: int) -> DataFrame:
     """Lines with at least ``min_fields`` fields and a real ``yyyy-MM-dd`` date in field 2."""
     f = F.col("fields")
-    return (with_fields(lines).where(F.col("n_fields") >= min_fields)
-            .select("file", parse_iso_date(field(f, VISIT_DATE)).alias("visit_date"),
-                    field(f, USER_AGENT).alias("user_agent"))
-            .where(F.col("visit_date").isNotNull()))
+    long_enough = with_fields(lines).where(F.col("n_fields") >= min_fields)
+    dated = with_computed(long_enough, ["file"], {
+        "visit_date": parse_iso_date(field(f, VISIT_DATE)),
+        "user_agent": field(f, USER_AGENT),
+    })
+    return dated.where(F.col("visit_date").isNotNull())
 
 
 def visit_enrichment(lines: DataFrame, rules: Sequence[tuple[str, str]] = BROWSER_RULES) -> DataFrame:
