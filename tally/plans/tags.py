@@ -118,30 +118,54 @@ class TagModel:
                 .select("post_id", "tag_id", "tag", "rating", dot.alias("score")))
 
 
-def _post_index(occurrences: DataFrame) -> DataFrame:
+def _post_index(occurrences: DataFrame, lo, hi) -> DataFrame:
     """Adds the 32-bit ``post_index`` ALS needs: the id itself when every id fits, else a dense id."""
-    bounds = occurrences.agg(F.min("post_id").alias("lo"), F.max("post_id").alias("hi")).first()
-    if bounds.lo is None or (bounds.lo >= _INT_MIN and bounds.hi <= _INT_MAX):
+    if lo is None or (lo >= _INT_MIN and hi <= _INT_MAX):
         return occurrences.withColumn("post_index", F.col("post_id").cast("int"))
     ids = dense_ids(occurrences, "post_id", "post_index")
     return occurrences.join(ids, "post_id")
 
 
+def _block_counts(spark: SparkSession, n_tags: int, num_blocks: int | None) -> tuple[int, int]:
+    """Post and tag block counts for ALS.
+
+    ALS runs one task per block in every half-iteration, so the library default
+    of ten blocks would cap a cluster at ten tasks. Without ``num_blocks`` the
+    post side gets one block per core of the session; the tag side gets as many,
+    but never more than there are tags.
+    """
+    if num_blocks is None:
+        num_blocks = spark.sparkContext.defaultParallelism
+    num_blocks = max(1, int(num_blocks))
+    return num_blocks, max(1, min(num_blocks, n_tags))
+
+
 def fit_tag_model(posts: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
-                  reg_param: float = REG_PARAM, seed: int = SEED) -> TagModel:
+                  reg_param: float = REG_PARAM, seed: int = SEED,
+                  num_blocks: int | None = None) -> TagModel:
     """Train the post-by-tag factorisation once.
 
     ``posts`` needs ``_Id`` and ``_Tags``. Posts whose ``_Id`` is not an integer
-    are dropped (they cannot index a matrix row).
+    are dropped (they cannot index a matrix row). ``num_blocks`` sets how many
+    post blocks (and, at most, tag blocks) ALS splits the matrix into; by
+    default one per core of the session.
     """
-    checkpoint_root(posts.sparkSession)
+    spark = posts.sparkSession
+    checkpoint_root(spark)
     occurrences = post_tags(posts).where(F.col("post_id").isNotNull())
     dictionary = tag_dictionary(posts)
     # Checkpoint first, so the id-range check and training read the stored rows
     # instead of extracting tags again.
-    interactions = _post_index(_interactions(occurrences, dictionary).checkpoint(eager=True))
+    stored = _interactions(occurrences, dictionary).checkpoint(eager=True)
+    # Tag ids are dense from 0, so the largest one plus one counts the tags.
+    bounds = stored.agg(F.min("post_id").alias("lo"), F.max("post_id").alias("hi"),
+                        F.max("tag_id").alias("top_tag")).first()
+    interactions = _post_index(stored, bounds.lo, bounds.hi)
+    n_tags = 0 if bounds.top_tag is None else bounds.top_tag + 1
+    post_blocks, tag_blocks = _block_counts(spark, n_tags, num_blocks)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, implicitPrefs=False,
               userCol="post_index", itemCol="tag_id", ratingCol="rating",
+              numUserBlocks=post_blocks, numItemBlocks=tag_blocks,
               coldStartStrategy="nan")
     return TagModel(als.fit(interactions), interactions, dictionary)
 

@@ -127,3 +127,19 @@ def test_recommendations_match_brute_force(spark, posts):
             for (rank, tag, score), (etag, escore) in zip(rows, expected[post]):
                 assert abs(score - escore) <= 1e-4
             assert [s for _, _, s in rows] == sorted((s for _, _, s in rows), reverse=True)
+
+
+def test_factorisation_blocks_follow_the_session(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert T._block_counts(spark, 1000, None) == (cores, min(cores, 1000))
+    # A vocabulary smaller than the core count gets one block per tag.
+    assert T._block_counts(spark, 3, 64) == (64, 3)
+    assert T._block_counts(spark, 0, None) == (cores, 1)
+    assert T._block_counts(spark, 50, 0) == (1, 1)
+
+
+def test_factorisation_quality_holds_for_any_block_count(spark, posts):
+    for blocks in (1, 3):
+        scored = T.fit_tag_model(posts, rank=8, max_iter=5, num_blocks=blocks).scored_pairs()
+        rmse = scored.agg(F.sqrt(F.avg(F.pow(F.col("score") - F.col("rating"), 2)))).first()[0]
+        assert rmse is not None and rmse < 0.2
