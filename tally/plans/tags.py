@@ -32,6 +32,9 @@ RANK = 50
 MAX_ITER = 10
 REG_PARAM = 0.01
 SEED = 42
+# ALS checkpoints the tag factors every this many iterations, so a lost
+# executor replays at most that many; tag factors are small, so this is cheap.
+CHECKPOINT_EVERY = 2
 
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -166,7 +169,7 @@ def fit_tag_model(posts: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, implicitPrefs=False,
               userCol="post_index", itemCol="tag_id", ratingCol="rating",
               numUserBlocks=post_blocks, numItemBlocks=tag_blocks,
-              coldStartStrategy="nan")
+              checkpointInterval=CHECKPOINT_EVERY, coldStartStrategy="nan")
     return TagModel(als.fit(interactions), interactions, dictionary)
 
 
