@@ -11,10 +11,10 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import bpe, line_dedup, mixing, quality, token_files, topk_search, url_filter
+from tally.llm import bpe, class_lm, language_id, line_dedup, mixing, quality, token_files, topk_search, url_filter
 from tally.session import scratch_path
 
 
@@ -90,3 +90,28 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
 
     return _table(spark, folder, "documents").select("doc_id", "text").mapInArrow(
         digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def remainder(key: str, divisor: int) -> Column:
+    """``crc32`` of a key's text modulo ``divisor``; -1 for a null key."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % divisor, F.lit(-1))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = remainder("doc_id", 4) == 2
+    model = language_id.train_language_model(docs, ~held_out)
+    return language_id.label_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under a model of six sevenths of them."""
+    held_out = remainder("doc_id", 7) == 2
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    learned = docs.where(~held_out)
+    counts = class_lm.count_words(learned)
+    scored = class_lm.score_texts(docs, class_lm.fit_class_model(learned, counts), counts)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         F.lit(counts.tokens).cast("long").alias("train_tokens"), "base_score", "score")
