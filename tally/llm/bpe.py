@@ -17,10 +17,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from tally.llm.chars import char_ranges
-from tally.llm.texts import pieces
 
 MAX_CACHED_WORDS = 500_000
 _NO_RANK = 1 << 30
@@ -146,18 +145,14 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: s
 def with_ids(docs: DataFrame, load: Callable[[str], Callable[[str | None], np.ndarray]], tokenizer: str,
              text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with ``load(tokenizer)`` of each text in ``ids``; see ``encode_documents``."""
-    docs = docs.drop(ids)
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)  # a file of a few MB
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoded = load(content.value)
         for batch in batches:
-            for part in pieces(batch, text):
-                rows = [encoded(t) for t in part.column(text).to_pylist()]
-                offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-                values = np.concatenate([*rows, np.zeros(0, "<u4")]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.ListArray.from_arrays(offsets, values)], names=[*part.schema.names, ids])
-
-    schema = T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))])
-    return docs.mapInArrow(encode, schema)
+            rows = [encoded(t.as_py()) for t in batch]
+            yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32),
+                                           np.concatenate([*rows, np.zeros(0, "<u4")]).view(np.int32))
+
+    return docs.withColumn(ids, encode(text))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import bpe, class_lm, language_id, line_dedup, mixing, quality, token_files, topk_search, url_filter
+from tally.llm import bpe, class_lm, language_id, line_dedup, mixing, ngram_join, quality, token_files, topk_search, url_filter
 from tally.session import scratch_path
 
 
@@ -115,3 +115,8 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     scored = class_lm.score_texts(docs, class_lm.fit_class_model(learned, counts), counts)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(counts.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that near-equal sets of three-word shingles connect."""
+    return ngram_join.near_copies(_table(spark, folder, "documents"))

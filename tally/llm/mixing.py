@@ -123,3 +123,15 @@ def _crossed(expected: str) -> Column:
     """Whole numbers that the running sum of ``expected`` copies crosses at a row."""
     upto = lambda rank: F.floor(F.col(expected) * rank + F.col("_offset"))
     return upto(F.col("_rank") + 1) - upto(F.col("_rank"))
+
+
+def take_mix(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
+    """The mix itself: rows of ``docs``, each as often as ``mix_sources`` takes it.
+
+    Takes the settings of ``mix_sources``. Rows with equal (or null) keys are taken equally often.
+    """
+    copies = mix_sources(docs, key, **settings).groupBy(F.col(key).alias("_key")).agg(
+        F.max("copies").alias("_copies")).where(F.col("_copies") > 0)
+    taken = docs.join(copies, docs[key].eqNullSafe(copies["_key"]))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(
+        *[docs[c] for c in docs.columns])
