@@ -274,7 +274,8 @@ def _links(rows: DataFrame, wanted: DataFrame, size: int, percent: int) -> DataF
         return pd.concat(edges) if edges else pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
 
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = rows.join(wanted, "key").select("root", "node", "blocks", "text").mapInArrow(
+    # As many sets have neighbours as the input has copies, so the plan is always a shuffle.
+    sets = rows.join(wanted.hint("merge"), "key").select("root", "node", "blocks", "text").mapInArrow(
         tokens, "root long, node long, blocks int, tokens binary")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
