@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.chars import char_ranges
+from tally.llm.word_ids import WordIds, encode_all
 
-MAX_CACHED_WORDS = 500_000
 _NO_RANK = 1 << 30
 
 
@@ -47,10 +46,8 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: token for token, i in [*self.ids.items(), *self.special.items()]}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        letter, number, space = map(char_ranges, (r"\p{L}", r"\p{N}", r"\s"))
-        self._words = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letter}]+|[{number}]|[^{space}{letter}{number}]+")
         self._letters = byte_letters()
-        self._known: dict[str, bytes] = {}
+        self._words = WordIds(lambda words: [self._encode_word(w) for w in words], joins_space=False)
 
     @classmethod
     @lru_cache(maxsize=4)
@@ -85,32 +82,31 @@ class WordBpe:
                 ranks[i - 1] = rank(i - 1)
         return [text[a:b] for a, b in zip(bounds, bounds[1:])]
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, word: str) -> list[int]:
         letters = [self._letters[b] for b in word.encode("utf-8")]
         letters[-1] += self.suffix
-        return np.array([self.ids[t] for t in self.merge(letters)], "<u4").tobytes()
+        return [self.ids[t] for t in self.merge(letters)]
 
-    def _encode_plain(self, text: str) -> list[bytes]:
+    @staticmethod
+    def _normal(text: str) -> str:
         text = text if text.isascii() else unicodedata.normalize("NFC", text)
         # A capital sigma at a word's end has a lower form of its own in str.lower() only.
-        text = text.lower() if "Σ" not in text else "".join(map(str.lower, text))
-        found = self._words.findall(text)
-        known = self._known
-        try:
-            return [known[w] for w in found]
-        except KeyError:
-            if len(known) > MAX_CACHED_WORDS:
-                known.clear()
-            for word in set(found).difference(known):
-                known[word] = self._encode_word(word)
-            return [known[w] for w in found]
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text as unsigned 32-bit integers; null counts as empty."""
+        return text.lower() if "Σ" not in text else "".join(map(str.lower, text))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of whole texts as unsigned 32-bit integers.
+
+        The name of a special token in a text becomes its id, as in the library.
+        """
+        parts = [self._special.split(text) for text in texts]
+        found = iter(self._words.encode([self._normal(p) for part in parts for p in part[::2]]))
         out = []
-        for i, part in enumerate(self._special.split(text or "")):
-            out += [np.array([self.special[part]], "<u4").tobytes()] if i % 2 else self._encode_plain(part)
-        return np.frombuffer(b"".join(out), "<u4")
+        for part in parts:
+            ids = [next(found)]
+            for name in part[1::2]:
+                ids += [np.array([self.special[name]], "<u4"), next(found)]
+            out.append(ids[0] if len(ids) == 1 else np.concatenate(ids))
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         """Tokens of ``ids`` with single spaces between; word ends stay marked.
@@ -139,19 +135,18 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: s
     ``tokenizer`` is the text of a tokenizer file. Null and empty texts have no ids.
     All rows and columns stay; a column already called ``ids`` is replaced.
     """
-    return with_ids(docs, lambda content: WordBpe.load(content).encode, tokenizer, text, ids)
+    return with_ids(docs, WordBpe.load, tokenizer, text, ids)
 
 
-def with_ids(docs: DataFrame, load: Callable[[str], Callable[[str | None], np.ndarray]], tokenizer: str,
-             text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with ``load(tokenizer)`` of each text in ``ids``; see ``encode_documents``."""
+def with_ids(docs: DataFrame, load: Callable, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
+    """``docs`` with the ids that the encoder ``load(tokenizer)`` gives each text; see ``encode_documents``."""
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)  # a file of a few MB
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoded = load(content.value)
+        encoder = load(content.value)
         for batch in batches:
-            rows = [encoded(t.as_py()) for t in batch]
+            rows = list(encode_all(encoder, (t.as_py() for t in batch)))
             yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32),
                                            np.concatenate([*rows, np.zeros(0, "<u4")]).view(np.int32))
 

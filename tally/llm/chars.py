@@ -14,8 +14,8 @@ _SURROGATES = range(0xD800, 0xE000)
 
 
 @lru_cache(maxsize=8)
-def char_ranges(members: str) -> str:
-    """Ranges for a ``re`` character class that equal ``members`` (such as ``\\p{L}``)."""
+def char_ranges(members: str) -> list[tuple[int, int]]:
+    """First and last code points of all runs of ``members`` (such as ``\\p{L}``)."""
     every = "".join(chr(c) for c in range(0x110000) if c not in _SURROGATES)
     runs = pre_tokenizers.Split(Regex(f"[{members}]+"), "removed", invert=True).pre_tokenize_str(every)
-    return "".join(f"\\U{ord(every[a]):08x}-\\U{ord(every[b - 1]):08x}" for _, (a, b) in runs)
+    return [(ord(every[a]), ord(every[b - 1])) for _, (a, b) in runs]

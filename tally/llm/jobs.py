@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm import bpe, class_lm, language_id, line_dedup, mixing, ngram_join, quality, token_files, topk_search, url_filter
+from tally.llm.word_ids import encode_all
 from tally.session import scratch_path
 
 
@@ -78,8 +79,7 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
         sha256 = lambda data: hashlib.sha256(data).hexdigest()
         for batch in batches:
             counts, ids_digests, text_digests = [], [], []
-            for text in batch.column("text"):
-                ids = coder.encode(text.as_py())
+            for ids in encode_all(coder, (t.as_py() for t in batch.column("text"))):
                 counts.append(len(ids))
                 ids_digests.append(sha256(ids))
                 text_digests.append(sha256(coder.decode(ids).encode("utf-8")))

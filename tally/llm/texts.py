@@ -94,10 +94,14 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray,
     ``lower`` reads A-Z as a-z. Prefix sums of a polynomial in the byte position make
     the cost independent of the number and overlap of spans.
     """
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * _powers_of(_BASE, len(data)),
-              out=total[1:])
-    inverse = _powers_of(pow(_BASE, -1, 1 << 64), len(data) + 1)
+    return hash_spans((_LOWER_CODES if lower else _BYTE_CODES)[data], start, end)
+
+
+def hash_spans(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """``span_hashes`` of items whose 64-bit ``codes`` are given."""
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _powers_of(_BASE, len(codes)), out=total[1:])
+    inverse = _powers_of(pow(_BASE, -1, 1 << 64), len(codes) + 1)
     return mix((total[end] - total[start]) * inverse[start])
 
 

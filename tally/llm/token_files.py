@@ -7,7 +7,6 @@ stripes and row groups that cannot hold a document.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -18,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tally.llm.bpe import MAX_CACHED_WORDS, with_ids
-from tally.llm.chars import char_ranges
+from tally.llm.bpe import with_ids
 from tally.llm.tables import running_total
+from tally.llm.word_ids import WordIds
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -35,40 +34,24 @@ ORC_OPTIONS = {
 class ByteBpe:
     """The ``tokenizers`` library's byte-level BPE, asked once for each distinct word.
 
-    The library cuts a text into words first and encodes each on its own, so a word's
-    ids are the same in every text. A text that holds a special token's name goes
-    to the library whole.
+    A text that holds a special token's name goes to the library whole.
     """
 
     def __init__(self, content: str, end: int):
         self.library = Tokenizer.from_str(content)
-        self.end = np.array([end], "<u4").tobytes()
+        self.end = np.array([end], "<u4")
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        letter, number, space = map(char_ranges, (r"\p{L}", r"\p{N}", r"\s"))
-        self.words = re.compile(
-            f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
-            f"|[{space}]+(?![^{space}])|[{space}]+")
-        self.known: dict[str, bytes] = {}
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text and the end id; null counts as empty."""
-        text = text or ""
-        if any(s in text for s in self.special):
-            return np.frombuffer(self._ask([text])[0] + self.end, "<u4")
-        found, known = self.words.findall(text), self.known
-        try:
-            ids = b"".join([known[w] for w in found])
-        except KeyError:
-            if len(known) > MAX_CACHED_WORDS:
-                known.clear()
-            new = list(set(found).difference(known))
-            known.update(zip(new, self._ask(new)))
-            ids = b"".join([known[w] for w in found])
-        return np.frombuffer(ids + self.end, "<u4")
+        self.words = WordIds(self._ask, joins_space=True)
+
+    def _ask(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each whole text and the end id."""
+        whole = {i: np.array(self._ask([t])[0], "<u4") for i, t in enumerate(texts)
+                 if any(s in t for s in self.special)}
+        found = self.words.encode(["" if i in whole else t for i, t in enumerate(texts)])
+        return [np.append(whole.get(i, ids), self.end) for i, ids in enumerate(found)]
 
 
 @lru_cache(maxsize=4)
@@ -88,7 +71,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
               .repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id"))
-    encoded = with_ids(placed, lambda content: _byte_bpe(content, end_id).encode, tokenizer)
+    encoded = with_ids(placed, lambda content: _byte_bpe(content, end_id), tokenizer)
     encoded.select("doc_id", "ids").write.options(**ORC_OPTIONS).orc(path)
 
 
