@@ -49,12 +49,6 @@ class WordBpe:
         self._letters = byte_letters()
         self._words = WordIds(lambda words: [self._encode_word(w) for w in words], joins_space=False)
 
-    @classmethod
-    @lru_cache(maxsize=4)
-    def load(cls, content: str) -> WordBpe:
-        """From the text of a tokenizer file; each Python worker parses it once."""
-        return cls(json.loads(content))
-
     def merge(self, parts: list[str]) -> list[str]:
         """Merge neighbouring parts, lowest rank first and leftmost among equals.
 
@@ -123,6 +117,12 @@ class WordBpe:
                         for token in map(self.tokens.__getitem__, ids.tolist())).decode("utf-8", "replace").rstrip()
 
 
+@lru_cache(maxsize=4)
+def word_bpe(content: str) -> WordBpe:
+    """From the text of a tokenizer file; each Python worker parses it once."""
+    return WordBpe(json.loads(content))
+
+
 def read_tokenizer(path: str) -> str:
     """Text of a tokenizer file, read in the driver and sent to the tasks with the code."""
     with open(path, encoding="utf-8") as file:
@@ -135,7 +135,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: s
     ``tokenizer`` is the text of a tokenizer file. Null and empty texts have no ids.
     All rows and columns stay; a column already called ``ids`` is replaced.
     """
-    return with_ids(docs, WordBpe.load, tokenizer, text, ids)
+    return with_ids(docs, word_bpe, tokenizer, text, ids)
 
 
 def with_ids(docs: DataFrame, load: Callable, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:

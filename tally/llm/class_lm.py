@@ -57,7 +57,7 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nda
             out, into = after[w].copy(), before[w].copy()
             out[old] -= own
             into[old] -= own
-            rows, columns = between.sum(1), between.sum(0)
+            rows, columns = between.sum(1) + into, between.sum(0) + out
             gain = (f(between + out) - f(between)).sum(1) + (f(between.T + into) - f(between.T)).sum(1)
             same = np.diag(between)
             gain += f(same + out + into + own) - f(same + out) - f(same + into) + f(same)

@@ -75,7 +75,7 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = spark.sparkContext.broadcast(tokenizer_file("word_bpe_49k.json"))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = bpe.WordBpe.load(tokenizer.value)
+        coder = bpe.word_bpe(tokenizer.value)
         sha256 = lambda data: hashlib.sha256(data).hexdigest()
         for batch in batches:
             counts, ids_digests, text_digests = [], [], []
