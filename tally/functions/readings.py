@@ -34,9 +34,15 @@ def payload_text(value: Column) -> Column:
 
 
 def payload_document(value: Column) -> Column:
-    """VARIANT of the payload when it is valid UTF-8 JSON, else NULL."""
+    """VARIANT of the payload when it is valid UTF-8 holding one JSON value, else NULL.
+
+    The parser stops after the first value and ignores what follows. A payload that
+    also parses as a field and as an array element holds nothing else.
+    """
     text = payload_text(value)
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    alone = (F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull())
+    return F.when(F.is_valid_utf8(text) & alone, F.try_parse_json(text))
 
 
 def is_json_object(doc: Column) -> Column:

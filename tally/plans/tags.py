@@ -41,7 +41,7 @@ _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 def post_tags(posts: DataFrame) -> DataFrame:
     """One row per tag occurrence: ``(post_id, position, tag)``; ``position`` is 0-based."""
-    return posts.select(F.col("_Id").cast("bigint").alias("post_id"),
+    return posts.select(F.col("_Id").try_cast("bigint").alias("post_id"),
                         F.posexplode(extract_tags(F.col("_Tags"))).alias("position", "tag"))
 
 
@@ -229,7 +229,11 @@ def _score_chunk(users: DataFrame, tag_ids, tag_matrix, k: int) -> DataFrame:
                 hit = ids[cols] == wanted
                 scores[rows_of[hit], cols[hit]] = -np.inf
                 take = min(k, scores.shape[1])
-                best = np.argpartition(-scores, take - 1, axis=1)[:, :take]
+                # Of tags that tie at the cut, those with the smallest ids stay.
+                cut = -np.partition(-scores, take - 1, axis=1)[:, take - 1:take]
+                above, tied = scores > cut, scores == cut
+                room = take - above.sum(axis=1, keepdims=True)
+                best = np.nonzero(above | (tied & (np.cumsum(tied, axis=1) <= room)))[1].reshape(-1, take)
                 rows = np.repeat(part["post_index"].to_numpy(), take)
                 chosen = best.reshape(-1)
                 values = np.take_along_axis(scores, best, axis=1).reshape(-1)

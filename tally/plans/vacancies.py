@@ -35,6 +35,12 @@ def vacancy_fields(vacancies: DataFrame) -> DataFrame:
         F.col("address.city").alias("city"))
 
 
+def salary_fields(vacancies: DataFrame) -> DataFrame:
+    """Title, lower salary bound (any numeric type) and city: all that the salary means need."""
+    return vacancies.select("name", F.col("salary.from").alias("salary_from"),
+                            F.col("address.city").alias("city"))
+
+
 def _counting(flat: DataFrame) -> DataFrame:
     return flat.where(F.col("salary_from").isNotNull() & F.col("city").isNotNull())
 
@@ -46,7 +52,7 @@ def salary_by_city(vacancies: DataFrame, keywords: Sequence[str]) -> DataFrame:
     and the title match are pushed into the scan's filter, and the mean is
     computed as a partial then final aggregate around one shuffle.
     """
-    flat = vacancy_fields(vacancies)
+    flat = salary_fields(vacancies)
     matching = _counting(flat).where(title_matches(F.col("name"), keywords))
     return (matching.groupBy("city").agg(F.avg("salary_from").alias("avg_salary"))
             .orderBy(F.desc("avg_salary"), F.asc("city")))

@@ -291,7 +291,7 @@ def store_browser_report(counts: DataFrame, url: str, table: str = REPORT_TABLE,
     The counts are at most a few hundred rows, so they are written from one
     partition in a single transaction.
     """
-    write_table(counts.coalesce(1), url, table, properties, mode="errorifexists",
+    write_table(counts.repartition(1), url, table, properties, mode="errorifexists",
                 column_types=REPORT_COLUMN_TYPES)
 
 

@@ -41,11 +41,10 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 

@@ -88,6 +88,10 @@ def test_payload_rules(spark):
         b'',
         b'[1,2]',
         b'{"timestamp":1709510400000,"device":"d',
+        b'{"value":1} junk',
+        b'{"value":1}{"value":2}',
+        b'{"value":1},{"value":2}',
+        b'{"value":1}}',
     ]
     topic = _topic(spark, payloads)
     got = {r.offset: r for r in D.readings(topic).collect()}
@@ -99,7 +103,8 @@ def test_payload_rules(spark):
     assert (got[3].reading_time, got[3].device, got[3].value) == (None, None, None)
     reasons = {r.offset: r.reason for r in D.malformed_device_messages(topic).collect()}
     assert reasons == {5: "tombstone", 6: "invalid_utf8", 7: "not_object", 8: "not_object",
-                       9: "not_object"}
+                       9: "not_object", 10: "not_object", 11: "not_object", 12: "not_object",
+                       13: "not_object"}
     stats = D.reading_stats(topic).collect()
     assert [(s.readings, s.min, s.max, s.avg) for s in stats] == [(2, 10.0, 20.5, 15.25)]
     assert D.reading_stats(_topic(spark, [b'{"device":"a"}', None])).count() == 0

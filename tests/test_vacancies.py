@@ -134,3 +134,13 @@ def test_post_json_scan_keeps_id_digits_and_unusual_tags(spark, tmp_dir):
         fh.write('{"_Id":4,"_Tags":"|a|b|"}\n')
     rows = sorted(tuple(r) for r in posts_json_tags(spark, path).collect())
     assert rows == [("3", ""), ("4", "|a|b|"), ("9007199254740993", "<a><b>")]
+
+
+def test_salaries_from_minimal_json_with_fractions(spark, tmp_dir):
+    from tally.plans.vacancies import salary_by_city_from_json
+    path = os.path.join(tmp_dir, "vacancies.json")
+    with open(path, "w") as file:  # made-up vacancies with only the fields that matter
+        for salary in (100.5, 101.5):
+            file.write('{"name": "Developer", "salary": {"from": %s}, "address": {"city": "A"}}\n' % salary)
+    rows = salary_by_city_from_json(spark, path, keywords=["DEVELOPER"]).collect()
+    assert [tuple(r) for r in rows] == [("A", 101.0)]
