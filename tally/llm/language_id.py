@@ -92,6 +92,7 @@ class ByteTagger:
             u = self.weights["state" + side]
             into, state = np.zeros_like(self.weights["in" + side]), np.zeros_like(u)
             carried = np.zeros_like(part[0])
+            inputs = np.empty((3 * n, *codes.shape), np.float32)
             for t, h, keep, reset, new, s in reversed(tapes[side]):
                 total = part[t] + carried
                 d_new = total * (1 - keep) * (1 - new * new)
@@ -100,9 +101,9 @@ class ByteTagger:
                 d_state = np.concatenate([d_gates, d_new * reset])
                 state += d_state @ h.T
                 carried = total * keep + u.T @ d_state
-                d_in = np.concatenate([d_gates, d_new])
-                for unit in range(3 * n):
-                    into[unit] += np.bincount(codes[t], d_in[unit], PAD + 1)
+                inputs[:2 * n, t], inputs[2 * n:, t] = d_gates, d_new
+            for unit in range(3 * n):
+                into[unit] = np.bincount(codes.ravel(), inputs[unit].ravel(), PAD + 1)
             grads["in" + side], grads["state" + side] = into, state
         return grads
 
