@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.compute_once import ensure_parallelism, with_computed
+from tally.session import scratch_path
+from tally.sources.topics import Topic, read_topic, write_topic
 from tally.functions.readings import (payload_document, reading_device, reading_message,
                                       reading_millis, reading_value, rejection_reason)
 
@@ -109,9 +111,8 @@ def readings_publish(messages: DataFrame) -> DataFrame:
         reading_message(F.col("reading_time"), F.col("device"), F.col("value")).alias("value"))
 
 
-def publish_readings(messages: DataFrame, topic) -> None:
+def publish_readings(messages: DataFrame, topic: Topic) -> None:
     """Write every complete reading of ``messages`` to ``topic`` as a keyless JSON message."""
-    from tally.sources.topics import write_topic
     write_topic(readings_publish(messages), topic)
 
 
@@ -173,7 +174,11 @@ def load_device_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_reading_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings(load_device_messages(spark, tables_dir))
+    """Store readings and undecodable messages as two tables; return the stored readings."""
+    folder = scratch_path(spark, "device-topic")
+    messages = load_device_messages(spark, tables_dir)
+    decode_topic_to_tables(messages, f"{folder}/readings", f"{folder}/quarantine")
+    return spark.read.schema(readings(messages).schema).parquet(f"{folder}/readings")
 
 
 def run_malformed_device_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +190,10 @@ def run_reading_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_readings_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings_publish(load_device_messages(spark, tables_dir))
+    """Publish the readings to a record folder standing for the device topic; return its messages."""
+    topic = Topic(DEVICE_TOPIC, path=scratch_path(spark, "published"))
+    publish_readings(load_device_messages(spark, tables_dir), topic)
+    return read_topic(spark, topic).select("key", "value")
 
 
 def run_device_stats_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tally.functions.roles import (ADMINISTRATOR_KEYWORDS, DESIGNER_KEYWORDS, DEVELOPER_KEYWORDS,
                                    ROLE_KEYWORDS, matched_roles, title_matches)
 from tally.operators.latest import latest_per_key
+from tally.session import scratch_path
 
 # Vacancy file read by the salary jobs when given no path.
 DEFAULT_VACANCY_PATH = "src/main/resources/data/hh-vacs.json"
@@ -201,7 +202,10 @@ def run_vacancy_role_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_vacancy_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vacancy_current(load_vacancies(spark, tables_dir))
+    """Store the latest snapshot of each vacancy as a new table and return its rows."""
+    current, path = vacancy_current(load_vacancies(spark, tables_dir)), scratch_path(spark, "vacancies")
+    write_vacancy_current(current, path)
+    return spark.read.schema(current.schema).parquet(path)
 
 
 def run_salary_by_role_and_city_current(spark: SparkSession, tables_dir: str) -> DataFrame:

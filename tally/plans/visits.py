@@ -361,7 +361,11 @@ def run_distinct_visitors_by_country_approx(spark: SparkSession, tables_dir: str
 
 
 def run_visit_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visit_log_parse(load_visit_log(spark, tables_dir))
+    """Store visits and malformed lines as two tables; return the stored visits."""
+    folder = scratch_path(spark, "visit-log")
+    lines = load_visit_log(spark, tables_dir)
+    parse_log_to_tables(lines, f"{folder}/visits", f"{folder}/quarantine")
+    return spark.read.schema(visit_log_parse(lines).schema).parquet(f"{folder}/visits")
 
 
 def run_malformed_visit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
