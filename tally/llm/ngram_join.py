@@ -71,19 +71,20 @@ def part_hashes(shingles: np.ndarray, first: np.ndarray, common: np.ndarray, per
     """(set, hash) pairs such that any two different similar sets share a hash.
 
     Similar sets of sizes a and b differ in at most d = (a + b) (100 - percent) / (100 +
-    percent) shingles. Cut by hash ranges into d + 2 parts, they agree on two parts at
-    least. Empty parts say little, so a set gives them only if it has two or more;
-    otherwise one of the agreeing parts is not empty. Leaving out ``common`` shingles
-    from all sets makes no two sets differ more. Sets of a size near the next band give
-    that band's parts as well.
+    percent) shingles. Cut by hash ranges into d + m parts, they agree on m parts at
+    least. This also holds when ``common`` shingles are left out of all sets. Empty parts
+    say little and are left out too: if all m agreeing parts are empty, both sets have m
+    empty parts, and a set with so many also gives its parts with the common shingles,
+    and if m of these are empty as well, the empty ones. Lower similarities make smaller
+    parts, so m grows with them. Sets of a size near the next band give that band's parts as well.
     """
     size = np.diff(first)
     bounds = _bands(int(size.max(initial=1)) * 100 // percent + 1, percent)
     band = np.searchsorted(bounds, size, side="right") - 1
     place = np.minimum(np.searchsorted(common, shingles), max(0, len(common) - 1))
     rare = common[place] != shingles if len(common) else np.ones(len(shingles), bool)
-    total = np.append(np.uint64(0), np.cumsum(np.where(rare, mix(shingles), np.uint64(0))))
-    held = np.append(0, np.cumsum(rare))
+    levels = [(np.append(np.uint64(0), np.cumsum(np.where(used, mix(shingles), np.uint64(0)))),
+               np.append(0, np.cumsum(used))) for used in (rare, np.ones(len(shingles), bool))]
     out_set, out_hash = [], []
     for i in np.flatnonzero(size > 0):
         reach = np.searchsorted(bounds, size[i] * 100 // percent, side="right") - 1
@@ -91,16 +92,21 @@ def part_hashes(shingles: np.ndarray, first: np.ndarray, common: np.ndarray, per
             differ = 2 * (int(bounds[b + 1]) - 1) * (100 - percent) // (100 + percent)
             if not differ:
                 continue  # similar sets of this size are equal
-            parts = differ + 2
+            spare = 2 + differ * (100 - percent) // 80
+            parts = differ + spare
             edges = (np.arange(parts + 1) * (2.0 ** 64 / parts)).clip(max=2.0 ** 64 - 2048).astype(np.uint64)
             cut = first[i] + np.searchsorted(shingles[first[i]:first[i + 1]], edges)
             cut[-1] = first[i + 1]
-            full = held[cut[1:]] > held[cut[:-1]]
-            if (~full).sum() > 1:
-                full[:] = True
-            keys = mix(total[cut[1:]] - total[cut[:-1]] + mix(np.arange(parts) + (b << 32)))[full]
-            out_set.append(np.full(len(keys), i))
-            out_hash.append(keys)
+            for level, (total, held) in enumerate(levels):
+                full = held[cut[1:]] > held[cut[:-1]]
+                many_empty = (~full).sum() >= spare
+                if level and many_empty:
+                    full[:] = True
+                keys = mix(total[cut[1:]] - total[cut[:-1]] + mix(np.arange(parts) + (b << 32) + (level << 48)))[full]
+                out_set.append(np.full(len(keys), i))
+                out_hash.append(keys)
+                if not many_empty:
+                    break
     empty = [np.zeros(0, np.int64)]
     return np.concatenate(empty + out_set), np.concatenate([np.zeros(0, np.uint64)] + out_hash)
 
