@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.word_ids import WordIds, encode_all
+from tally.llm.texts import pieces
+from tally.llm.word_ids import WordIds
 
 _NO_RANK = 1 << 30
 
@@ -146,8 +147,10 @@ def with_ids(docs: DataFrame, load: Callable, tokenizer: str, text: str = "text"
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = load(content.value)
         for batch in batches:
-            rows = list(encode_all(encoder, (t.as_py() for t in batch)))
-            yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32),
-                                           np.concatenate([*rows, np.zeros(0, "<u4")]).view(np.int32))
+            # One small result per piece, so that the ids of a whole batch are never held at once.
+            for piece in pieces(pa.RecordBatch.from_arrays([batch], names=["text"])):
+                rows = encoder.encode([t or "" for t in piece.column("text").to_pylist()])
+                yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32),
+                                               np.concatenate(rows).view(np.int32))
 
     return docs.withColumn(ids, encode(text))
