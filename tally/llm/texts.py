@@ -80,10 +80,15 @@ _powers = {b: np.ones(1, np.uint64) for b in (_BASE, pow(_BASE, -1, 1 << 64))}
 
 
 def _powers_of(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``; a process keeps only as many as usual pieces need."""
     if len(_powers[base]) < n:
-        grown = np.full(max(n, PIECE_BYTES * 5 // 4), base, np.uint64)
+        usual = PIECE_BYTES * 5 // 4
+        grown = np.full(max(n, usual), base, np.uint64)
         grown[0] = 1
-        _powers[base] = np.cumprod(grown)
+        np.cumprod(grown, out=grown)
+        if n > usual:
+            return grown[:n]
+        _powers[base] = grown
     return _powers[base][:n]
 
 
