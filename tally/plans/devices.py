@@ -21,6 +21,7 @@ from tally.session import scratch_path
 from tally.sources.topics import Topic, read_topic, write_topic
 from tally.functions.readings import (payload_document, reading_device, reading_message,
                                       reading_millis, reading_value, rejection_reason)
+from tally.streaming.sinks import read_newest_per_key, write_upserts
 
 DEVICE_TOPIC = "deviceTopic"
 STATISTIC_TOPIC = "statisticTopic"
@@ -201,7 +202,10 @@ def run_device_stats_per_device(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_device_last_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return device_last_reading(load_device_messages(spark, tables_dir))
+    """Store the latest reading of each device in an upserted table; return the table's rows."""
+    path = scratch_path(spark, "last-readings")
+    write_upserts(device_last_reading(load_device_messages(spark, tables_dir)), path, 0, ["device"])
+    return read_newest_per_key(spark, path, ["device"])
 
 
 def run_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

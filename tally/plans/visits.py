@@ -30,6 +30,7 @@ from tally.sources.logs import read_log_folder
 # Log folder read when a job is given no path, relative to the working directory.
 DEFAULT_LOG_PATH = "src/main/resources/data/uservisits"
 DEFAULT_TOP_K = 10
+SKETCH_GROUPS = 64
 # Database the browser report is stored in when no URL is given, and its user.
 DEFAULT_REPORT_URL = embedded_database_url("testdb")
 DEFAULT_REPORT_USER = "sa"
@@ -87,11 +88,14 @@ def top_countries_approx(lines: DataFrame, k: int = DEFAULT_TOP_K,
     Each task keeps a sketch of at most ``max_items_tracked`` items, so memory is
     bounded however many distinct codes the log holds; counts are exact while
     the distinct codes fit and otherwise carry an error of a few parts in
-    ``max_items_tracked`` of all lines.
+    ``max_items_tracked`` of all lines. The tasks' sketches are first merged in
+    ``SKETCH_GROUPS`` groups side by side, so the last task merges only that many.
     """
-    sketch = country_fields(lines).agg(
-        F.expr(f"approx_top_k(country_code, {int(k)}, {int(max_items_tracked)})").alias("top"))
-    return (sketch.select(F.explode("top").alias("t"))
+    group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS))
+    merged = (country_fields(lines).withColumn("sketch_group", group).groupBy("sketch_group")
+              .agg(F.expr(f"approx_top_k_accumulate(country_code, {int(max_items_tracked)})").alias("sketch"))
+              .agg(F.expr(f"approx_top_k_combine(sketch, {int(max_items_tracked)})").alias("sketch")))
+    return (merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(k)})")).alias("t"))
             .select(F.col("t.item").alias("country_code"),
                     F.col("t.count").cast("double").alias("visits_estimate"))
             .orderBy(F.desc("visits_estimate"), F.asc("country_code")))
