@@ -6,24 +6,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.tables import stored
+from tally.llm.texts import WORD_PATTERN
+
+PART_WORDS = 5     # pages are compared by their runs of so many words
+SAMPLE = 32        # runs with the smallest hashes, which stand for the page
+COPY_SHARE = 0.75  # a page is a near copy if other pages have this share of its sample
+
+
+def near_copy_keys(docs: DataFrame) -> DataFrame:
+    """``page`` and ``key`` of near copies among ``docs`` (``host``, ``page``, ``text``).
+
+    Near copies of a text have one key. A page's sample is taken by hash, so near copies
+    have nearly the same one, and what only one of them says never names the group: each
+    page takes the most widespread run that it or a page with one of its runs holds.
+    """
+    words = F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD_PATTERN})"))
+    hashed = docs.select("host", "page", F.transform(words, lambda x: F.xxhash64(x)).alias("words"))
+    run = lambda x, i: F.xxhash64(F.col("host").isNull(), "host", x, *[F.get("words", i + k) for k in range(1, PART_WORDS)])
+    runs = F.slice(F.transform("words", run), 1, F.greatest(F.size("words") - PART_WORDS + 1, F.lit(1)))
+    sample = F.slice(F.sort_array(F.array_distinct(runs)), 1, SAMPLE)
+    parts = stored(hashed.select("page", sample.alias("parts")).dropDuplicates(["page"])
+                   .select("page", F.size("parts").alias("size"), F.explode("parts").alias("part")), "page-parts")
+    # Rank by the number of pages, ties by hash, in one number.
+    spread = parts.groupBy("part").count().where("count > 1").select(
+        "part", (F.shiftleft("count", 32) + F.col("part").bitwiseAND(0xFFFFFFFF)).alias("rank"))
+    shared = parts.join(spread, "part")
+    copies = (shared.groupBy("page", "size").agg(F.count(F.lit(1)).alias("shared"), F.max("rank").alias("rank"))
+              .where(F.col("shared") >= COPY_SHARE * F.col("size")).select("page", "rank"))
+    held = stored(parts.join(copies, "page").select("page", "part", "rank"), "copied-parts")
+    widest = held.groupBy("part").agg(F.max("rank").alias("key"))
+    return held.join(widest, "part").groupBy("page").agg(F.max("key").alias("key"))
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
                       max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """``host`` and ``lines``: hashes of the lines on over ``max_ratio`` of the host's pages.
 
-    Lines are compared without surrounding spaces; blank ones never count. Pages with
-    equal texts count once, so copies of a page do not make its lines boilerplate.
+    Lines are compared without surrounding spaces; blank ones never count. Equal pages
+    and near copies count as one page, so copies of a text do not make its lines boilerplate.
     A line must stand on ``min_pages`` pages at least. Both counts are sums of partial
     counts over (host, line, page) keys, so one large host or one very frequent line
     is spread over all tasks. A host keeps at most (lines per page) / ``max_ratio`` lines.
     """
-    page = F.xxhash64(text)
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.xxhash64(F.trim(x)))
+    pages = docs.select(F.col(host).alias("host"), F.xxhash64(F.col(host).isNull(), host, text).alias("page"),
+                        F.col(text).alias("text"))
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.xxhash64(F.trim(x)))
     # 0 stands for the page itself: it counts the host's pages in the same aggregation.
-    seen = (docs.select(F.col(host).alias("host"), page.alias("page"),
-                        F.explode(F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), lines)))
-                        .alias("line"))
+    lined = pages.select("host", "page", F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), lines)).alias("lines"))
+    copies = stored(near_copy_keys(pages), "near-copies")
+    seen = (lined.join(copies, "page", "left")
+            .select("host", F.coalesce("key", "page").alias("page"), F.explode("lines").alias("line"))
             .where(F.col("line") != F.xxhash64(F.lit(""))))
     pages = stored(seen.distinct().groupBy("host", "line").count().where(
         (F.col("count") >= min_pages) | (F.col("line") == 0)), "line-pages")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tally.llm import bpe, class_lm, jobs, language_id, line_dedup, mixing, ngram_join, quality, token_files
 from tally.llm import topk_search, url_filter
 
@@ -235,3 +236,21 @@ def test_boilerplate_is_relative_to_the_site(spark):
     rows = {r.doc_id: r for r in line_dedup.drop_boilerplate(docs, max_ratio=0.5).collect()}
     assert rows[3].text == "body 3\n" and rows[25].text == texts[25] and rows[41].text == "body 1"
     assert rows[43].text is None and rows[44].text == "" and rows[3].host == "kept" and len(rows) == 45
+
+
+def test_one_whole_text_of_many_near_copies_survives(spark):
+    rng = random.Random(8)
+    line = lambda: [f"w{rng.randrange(10**6)}" for _ in range(15)]
+    base, texts = [line() for _ in range(8)], []
+    for _ in range(300):  # made-up near copies: one word of each is changed
+        copy = [list(x) for x in base]
+        rng.choice(copy)[rng.randrange(15)] = f"w{rng.randrange(10**6)}"
+        texts.append("\n".join(map(" ".join, copy)))
+    texts += ["\n".join([" ".join(line()), " ".join(line()), "read more"]) for _ in range(300)]
+    docs = _docs(spark, texts)
+    cut = corpus_pipeline.drop_boilerplate(spark, docs, "")
+    rows = {r.doc_id: r.text for r in cut.collect()}
+    assert all(rows[i] == texts[i] for i in range(300))
+    assert all(rows[i] == texts[i].removesuffix("\nread more") for i in range(300, 600))
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_near_copies(spark, cut, "").collect()}
+    assert [i for i in left if i < 300] == [0] and left[0] == texts[0] and len(left) == 301
