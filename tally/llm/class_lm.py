@@ -12,16 +12,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.tables import stored
 from tally.llm.texts import flat, pieces, span_hashes, words
+from tally.llm.word_classes import cluster_words
 
 HEAD_WORDS = 1 << 17      # most frequent words, sent to every task with their counts
-CLUSTERED_WORDS = 1024    # of these, the ones that exchange clustering puts in classes
+SEED_WORDS = 1024         # of these, the ones clustered first, from which all words find classes
 CLASSES = 48
 _END = np.uint64(1)       # stands for the end token; no word hashes to it but by chance
+_LATER = 255              # in place of the class of a word that a join looks up
 _COUNT_BYTES = 4 << 20
 
 
@@ -80,16 +82,14 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nda
 
 
 class ClassModel(NamedTuple):
-    """What every task needs to score texts. Arrays follow ``head``, which is sorted."""
+    """What it takes to score texts. Arrays follow ``head``, which is sorted."""
     head: np.ndarray          # hashes of frequent words and the end token
     count: np.ndarray         # their counts
-    word_class: np.ndarray    # their classes; words outside ``head`` are in class ``rest``
-    emission: np.ndarray      # log10 chance within the class, for ``rest`` without the count's part
+    word_class: np.ndarray    # their classes
+    emission: np.ndarray      # log10 chance of a word in each class, without the part of its count
     transition: np.ndarray    # log10 chance of a class (column) after another (row)
-    rest: int
-    rest_emission: float
-    tokens: int
-    types: int
+    unseen: int               # class of words that training did not see
+    table: DataFrame          # ``word``, ``count`` and ``class`` of all words; tasks do without
 
 
 class WordCounts(NamedTuple):
@@ -117,15 +117,13 @@ def count_words(docs: DataFrame, text: str = "text") -> WordCounts:
 def fit_class_model(docs: DataFrame, counts: WordCounts, text: str = "text") -> ClassModel:
     """Classes and smoothed chances from ``docs``, whose words ``counts`` holds.
 
-    Frequent words are clustered by their neighbours; all other words share one class,
-    in which their own counts tell them apart. Tasks add up neighbour counts in a
-    matrix of clustered words, so what they send does not depend on the input.
+    The most frequent words are clustered first; from their classes all words find theirs.
     """
     top = counts.table.where(F.col("word") != int(_END)).orderBy(F.desc("count"), "word").limit(HEAD_WORDS).toPandas()
     ends = counts.table.where(F.col("word") == int(_END)).toPandas()
     head = np.append(top["word"].to_numpy(np.int64).view(np.uint64), _END)
     count = np.append(top["count"].to_numpy(np.int64), ends["count"].sum())
-    clustered = min(CLUSTERED_WORDS, len(top))
+    clustered = min(SEED_WORDS, len(top))
     place = np.full(len(head), clustered)      # all other words
     place[:clustered], place[-1] = np.arange(clustered), clustered + 1
     order = np.argsort(head)
@@ -148,21 +146,27 @@ def fit_class_model(docs: DataFrame, counts: WordCounts, text: str = "text") ->
     pairs = np.zeros(size * size, np.int64)
     pairs[found["pair"].to_numpy(np.int64)] = found["count"]
     pairs = pairs.reshape(size, size)
-    of = exchange_classes(pairs, CLASSES)
-    member = np.eye(CLASSES + 2)[of]
-    between = member.T @ pairs @ member
-    transition = np.log10((between + 1) / (between.sum(1, keepdims=True) + len(between)))
+    of = exchange_classes(pairs, CLASSES)[place]
+    seeds = place != clustered
 
-    word_class = of[place]
-    in_class = np.bincount(word_class, count, CLASSES + 2)
-    types = np.bincount(word_class, minlength=CLASSES + 2).astype(float)
-    in_class[CLASSES] += counts.tokens - count.sum()
-    types[CLASSES] += counts.types - np.count_nonzero(count) + 1  # and one for all unseen words
-    emission = -np.log10(np.maximum(1, in_class + types))
-    named = word_class != CLASSES
-    own = np.where(named, np.log10(count + 1), 0) + emission[word_class]
-    return ClassModel(head, count, word_class, own, transition, CLASSES, float(emission[CLASSES]),
-                      counts.tokens, counts.types)
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                yield pa.RecordBatch.from_arrays([pa.array([text_tokens(piece.column("text"))[0].tobytes()])], names=["tokens"])
+
+    found, between = cluster_words(docs.select(F.col(text).alias("text")).mapInArrow(hashed, "tokens binary"),
+                                   counts.types, _END, head[seeds], of[seeds], CLASSES)
+    table = stored(counts.table.join(found, "word"), "classed-words")
+    transition = np.log10((between + 1) / (between.sum(1, keepdims=True) + len(between)))
+    size = np.ones(CLASSES + 2)
+    for row in table.groupBy("class").agg((F.sum("count") + F.count(F.lit(1))).alias("size")).collect():
+        size[row["class"]] += row["size"]
+    frequent = table.join(F.broadcast(docs.sparkSession.createDataFrame(
+        pa.table({"word": head.view(np.int64)}))), "word").select("word", "class").toPandas()  # at most HEAD_WORDS
+    word_class = np.full(len(head), CLASSES)
+    word_class[np.searchsorted(head, frequent["word"].to_numpy(np.int64).view(np.uint64))] = frequent["class"]
+    word_class[head == _END] = CLASSES + 1
+    return ClassModel(head, count, word_class, -np.log10(size), transition, CLASSES, table)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, counts: WordCounts, text: str = "text",
@@ -173,9 +177,10 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: WordCounts, text: st
     that of single words with one added to each count; ``n_known`` counts tokens that
     training saw. Null and empty texts hold the end token alone; repeated rows stay.
     Frequent words are scored where the text is read. The others, none of which is
-    frequent, are looked up in the full table of counts by a join.
+    frequent, get count and class from the full table by a join, and with them the
+    chances of the classes on both sides.
     """
-    broadcast = docs.sparkSession.sparkContext.broadcast(model)  # bounded by HEAD_WORDS
+    broadcast = docs.sparkSession.sparkContext.broadcast(model._replace(table=None))  # bounded by HEAD_WORDS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = broadcast.value
@@ -185,34 +190,47 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: WordCounts, text: st
                 tokens, first = text_tokens(piece.column("text"))
                 at = np.minimum(np.searchsorted(m.head, tokens), len(m.head) - 1)
                 known = m.head[at] == tokens
-                word_class = np.where(known, m.word_class[at], m.rest)
-                chance = m.transition[np.append(m.word_class[np.searchsorted(m.head, _END)], word_class[:-1]), word_class]
-                chance += np.where(known, m.emission[at], m.rest_emission)
+                word_class = np.where(known, m.word_class[at], _LATER)
+                before = np.append(m.word_class[np.searchsorted(m.head, _END)], word_class[:-1])
+                after = np.append(word_class[1:], _LATER)
                 single = np.where(known, log_count[at], 0)
-                chance += np.where(word_class == m.rest, single, 0)
+                both = known & (before != _LATER)
+                chance = single + np.where(known, m.emission[m.word_class[at]], 0)
+                chance[both] += m.transition[before[both], word_class[both]]
                 in_text = lambda x: np.add.reduceat(x, first[:-1])
                 rare = np.flatnonzero(~known)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("id"), pa.array(np.diff(first)), pa.array(in_text((known & (m.count[at] > 0)).astype(np.int64))),
                      pa.array(in_text(single)), pa.array(in_text(chance)),
-                     pa.ListArray.from_arrays(np.searchsorted(rare, first).astype(np.int32),
-                                              tokens[rare].view(np.int64))],
-                    names=["id", "n_tokens", "known", "single", "chance", "rare"])
+                     *[pa.ListArray.from_arrays(np.searchsorted(rare, first).astype(np.int32), x)
+                       for x in (tokens[rare].view(np.int64), before[rare] * 256 + after[rare])]],
+                    names=["id", "n_tokens", "known", "single", "chance", "rare", "beside"])
 
     kept = F.struct(*[F.col(c) for c in keep])
     rows = docs.select(kept.alias("id"), F.col(text).alias("text"))
     schema = (f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, known long, single double, "
-              "chance double, rare array<long>")
+              "chance double, rare array<long>, beside array<long>")
     scored = stored(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "head-scores")
-    looked_up = (scored.select("row", F.explode("rare").alias("word")).join(counts.table, "word")
-                 .groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("log")))
+    chances = lambda x: F.lit([float(v) for v in np.ravel(x)])
+    log_count = F.log10(F.coalesce("count", F.lit(0)) + 1)
+    of, before, after = F.coalesce("class", F.lit(model.unseen)), F.shiftright("beside", 8), F.col("beside") % 256
+    step = lambda a, b: F.get(chances(model.transition), (a * len(model.transition) + b).cast("int"))
+    in_order = Window.partitionBy("row").orderBy("at")
+    looked_up = (scored.select("row", F.posexplode(F.arrays_zip("rare", "beside")).alias("at", "x"))
+                 .select("row", "at", F.col("x.rare").alias("word"), F.col("x.beside").alias("beside"))
+                 .join(model.table, "word", "left")
+                 .select("row", "at", before.alias("before"), after.alias("after"), of.alias("of"), "count", log_count.alias("log"))
+                 .withColumn("before", F.when(F.col("before") == _LATER, F.lag("of").over(in_order)).otherwise(F.col("before")))
+                 .withColumn("chance", F.get(chances(model.emission), F.col("of")) + step(F.col("before"), F.col("of"))
+                             + F.when(F.col("after") == _LATER, 0.0).otherwise(step(F.col("of"), F.col("after"))))
+                 .groupBy("row").agg(F.count("count").alias("more"), F.sum("log").alias("log"), F.sum("chance").alias("rare_chance")))
     log = F.coalesce("log", F.lit(0.0))
-    smoothing = float(np.log10(model.tokens + model.types + 1))
+    smoothing = float(np.log10(counts.tokens + counts.types + 1))
     return scored.join(looked_up, "row", "left").select(
         *[F.col("id")[c].alias(c) for c in keep], "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         (F.col("single") + log - F.col("n_tokens") * smoothing).alias("base_score"),
-        (F.col("chance") + log).alias("score"))
+        (F.col("chance") + log + F.coalesce("rare_chance", F.lit(0.0))).alias("score"))
 
 
 def perplexity(score: Column, n_tokens: Column) -> Column:

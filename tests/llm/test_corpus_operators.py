@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,6 +230,27 @@ def test_language_model_counts_and_odd_texts(spark, odd_docs):
     assert all(r.score < 0 and r.n_known == r.n_tokens for r in rows.values())
 
 
+def test_rare_words_take_the_class_of_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "SEED_WORDS", 20)
+    monkeypatch.setattr(class_lm, "HEAD_WORDS", 30)
+    rng = random.Random(9)
+    # Made-up texts in which words of two kinds take turns; most words are rare.
+    word = lambda kind: f"{kind}{rng.randrange(10) if rng.random() < 0.7 else rng.randrange(10, 400)}"
+    docs = _docs(spark, [" ".join(word("ab"[i % 2]) for i in range(40)) for _ in range(300)]
+                 + ["a1 b1 a399 b398 a397 b2", "a1 a399 b398 b397 a397 b2"])
+    counts = class_lm.count_words(docs)
+    model = class_lm.fit_class_model(docs, counts)
+    rows = {r.doc_id: r for r in class_lm.score_texts(docs, model, counts).collect()}
+    assert model.table.count() == counts.types and model.table.where(f"class = {model.unseen}").count() == 0
+    assert rows[300].score > rows[301].score + 2
+    of = {r.word: (r["class"], r["count"]) for r in model.table.collect()}
+    for r in docs.collect()[::50]:
+        path = [of[int(x)] for x in class_lm.text_tokens(pa.array([r.text]))[0].view(np.int64)]
+        steps = zip([class_lm.CLASSES + 1, *[c for c, _ in path]], path)
+        assert rows[r.doc_id].score == pytest.approx(
+            sum(model.transition[a, c] + model.emission[c] + np.log10(n + 1) for a, (c, n) in steps))
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     texts = [f"menu\nbody {i}\n\nfoot" if i < 20 else f"foot\nown {i}" for i in range(40)] + ["menu\nbody 1"] * 3 + [None, ""]
     sources = ["big"] * 20 + [f"site{i}" for i in range(20)] + ["big"] * 3 + [None, None]
