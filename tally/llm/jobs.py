@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import bpe, class_lm, language_id, line_dedup, mixing, ngram_join, quality, token_files, topk_search, url_filter
+from tally.llm import bpe, class_lm, language_id, line_dedup, mixing, ngram_join, quality, super_minhash, token_files
+from tally.llm import topk_search, url_filter
 from tally.llm.word_ids import encode_all
 from tally.session import scratch_path
 
@@ -120,3 +121,9 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that near-equal sets of three-word shingles connect."""
     return ngram_join.near_copies(_table(spark, folder, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that links of 85% shared three-word shingles connect, and the one to keep of each group."""
+    groups = super_minhash.near_duplicates(_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
