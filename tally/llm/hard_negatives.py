@@ -57,7 +57,7 @@ class TailIndex:
         bound[self.ids == own] = -np.inf
         partial = np.zeros(len(bound), self.vectors.dtype)
         step = np.zeros(len(bound), np.int64)  # -1: the score is complete
-        top = max(0, bound.max(initial=0))
+        top = float(bound.max(initial=0.0))
         wanted, threshold = np.maximum(low, -top), min(top, float(high.max()))
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in low]
         while True:
