@@ -34,32 +34,29 @@ def payload_text(value: Column) -> Column:
 
 
 def payload_document(value: Column) -> Column:
-    """VARIANT of the payload when it is valid UTF-8 holding one JSON value, else NULL.
+    """The reading fields of a payload that is valid UTF-8 holding one JSON object, else NULL.
 
-    The parser stops after the first value and ignores what follows. A payload that
-    also parses as a field and as an array element holds nothing else.
+    Each field is a VARIANT, NULL where absent; of a repeated field name the last one counts.
+    JSON functions stop after the first value and ignore what follows, so the text is also
+    read as the only element of an array and as the only field of an object.
     """
     text = payload_text(value)
-    alone = (F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull())
-    return F.when(F.is_valid_utf8(text) & alone, F.try_parse_json(text))
-
-
-def is_json_object(doc: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
+    alone = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & (F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v")))
+             & F.json_object_keys(text).isNotNull())
+    return F.when(F.is_valid_utf8(text) & F.coalesce(alone, F.lit(False)),
+                  F.from_json(text, "timestamp variant, device variant, value variant"))
 
 
 def rejection_reason(value: Column, doc: Column) -> Column:
     """Why a message is not a reading, or NULL when it is one."""
     return (F.when(value.isNull(), F.lit(REASON_TOMBSTONE))
             .when(~F.is_valid_utf8(payload_text(value)), F.lit(REASON_INVALID_UTF8))
-            .when(~is_json_object(doc), F.lit(REASON_NOT_OBJECT)))
+            .when(doc.isNull(), F.lit(REASON_NOT_OBJECT)))
 
 
 def _typed(doc: Column, key: str, type_pattern: str, target: str) -> Column:
-    member = F.variant_get(doc, f"$.{key}", "variant")
-    return F.when(F.schema_of_variant(member).rlike(type_pattern),
-                  F.try_variant_get(doc, f"$.{key}", target))
+    return F.when(F.schema_of_variant(doc[key]).rlike(type_pattern), F.try_variant_get(doc[key], "$", target))
 
 
 def reading_millis(doc: Column) -> Column:

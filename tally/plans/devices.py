@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.compute_once import ensure_parallelism, with_computed
-from tally.session import scratch_path
+from tally.operators.positions import values_at
+from tally.session import checkpoint_root, scratch_path
 from tally.sources.topics import Topic, read_topic, write_topic
 from tally.functions.readings import (payload_document, reading_device, reading_message,
                                       reading_millis, reading_value, rejection_reason)
@@ -165,6 +166,25 @@ def distinct_devices_by_hour_approx(messages: DataFrame, lg_config_k: int = 14)
                  .cast("double").alias("devices_estimate")))
 
 
+def reading_outliers(messages: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Readings over ``factor`` interquartile ranges outside their own device's quartiles.
+
+    Of a device's n values in ascending order, ``q1`` is the one at position ceil(n / 4) and
+    ``q3`` the one at ceil(3n / 4). Readings without device or value are left out; redeliveries
+    count each time. Differences up to 1e-9 are rounding and make no outlier.
+
+    Payloads are decoded once, into a checkpoint that the quartiles and the comparison read.
+    """
+    checkpoint_root(messages.sparkSession)
+    usable = (readings(messages).where(F.col("device").isNotNull() & F.col("value").isNotNull())
+              .drop("reading_time").checkpoint(eager=True))
+    quartiles = values_at(usable, ["device"], "value", {"q1": (1, 4), "q3": (3, 4)}).drop("n")
+    reach = factor * (F.col("q3") - F.col("q1")) + 1e-9
+    return (usable.join(quartiles, "device")
+            .where((F.col("value") < F.col("q1") - reach) | (F.col("value") > F.col("q3") + reach))
+            .select("partition", "offset", "arrival", "device", "value", "q1", "q3"))
+
+
 # --------------------------------------------------------------------------- jobs
 
 
@@ -218,3 +238,7 @@ def run_reading_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_distinct_devices_by_hour_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_devices_by_hour_approx(load_device_messages(spark, tables_dir))
+
+
+def run_reading_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reading_outliers(load_device_messages(spark, tables_dir))

@@ -78,7 +78,7 @@ def top_tags(posts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
 def unparsed_tag_posts(posts: DataFrame) -> DataFrame:
     """Posts with a tag string from which no tag can be read (e.g. ``|a|b|``, ``<>``, empty)."""
     return (posts.where(F.col("_Tags").isNotNull() & ~has_tag(F.col("_Tags")))
-            .select(F.col("_Id").cast("bigint").alias("post_id"), F.col("_Tags").alias("tags")))
+            .select(F.col("_Id").try_cast("bigint").alias("post_id"), F.col("_Tags").alias("tags")))
 
 
 # --------------------------------------------------------------------------- the model

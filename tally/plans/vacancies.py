@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.roles import (ADMINISTRATOR_KEYWORDS, DESIGNER_KEYWORDS, DEVELOPER_KEYWORDS,
@@ -133,6 +133,24 @@ def vacancy_current(vacancies: DataFrame) -> DataFrame:
         count_as="snapshots").select(*CURRENT_COLUMNS)
 
 
+def vacancy_salary_history(vacancies: DataFrame) -> DataFrame:
+    """Which lower salary bound each vacancy offered from when to when.
+
+    Successive snapshots of an id with the same ``salary.from``, NULL included, make one period.
+    It starts with its first snapshot and ends where the next one starts; the last has no
+    end. Of snapshots taken at the same time only the largest bound counts. Currency is ignored.
+    Repeated snapshots are combined before the shuffle that puts an id's snapshots in order.
+    """
+    snapshots = (vacancies.groupBy("id", "published_at")
+                 .agg(F.max(F.col("salary.from").cast("bigint")).alias("salary_from")))
+    in_order = Window.partitionBy("id").orderBy("published_at")
+    changed = (F.lag("published_at").over(in_order).isNull()
+               | ~F.col("salary_from").eqNullSafe(F.lag("salary_from").over(in_order)))
+    periods = snapshots.withColumn("changed", changed).where("changed")
+    return periods.select("id", "salary_from", F.col("published_at").alias("valid_from"),
+                          F.lead("published_at").over(in_order).alias("valid_to"))
+
+
 def salary_by_role_and_city_current(vacancies: DataFrame,
                                     roles: Mapping[str, Sequence[str]] = ROLE_KEYWORDS) -> DataFrame:
     """Mean ``salary.from`` per role and city, counting each vacancy once by its latest snapshot."""
@@ -151,7 +169,7 @@ def salary_by_city_sql(vacancies: DataFrame, keywords: Sequence[str],
     args = {f"k{i}": f"%{k.upper()}%" for i, k in enumerate(keywords)}
     match = " OR ".join(f"upper(name) LIKE :k{i}" for i in range(len(keywords))) or "FALSE"
     return vacancies.sparkSession.sql(f"""
-        SELECT address.city AS city, avg(CAST(salary.`from` AS BIGINT)) AS avg_salary
+        SELECT address.city AS city, avg(salary.`from`) AS avg_salary
         FROM {view}
         WHERE salary.`from` IS NOT NULL AND address.city IS NOT NULL AND ({match})
         GROUP BY address.city
@@ -214,3 +232,7 @@ def run_salary_by_role_and_city_current(spark: SparkSession, tables_dir: str) ->
 
 def run_salary_median_by_role_city_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return salary_median_by_role_city_approx(load_vacancies(spark, tables_dir))
+
+
+def run_vacancy_salary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vacancy_salary_history(load_vacancies(spark, tables_dir))

@@ -13,9 +13,10 @@ All work is built-in column expressions, so scans, filters and the partial
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.agents import BROWSER_RULES, UNKNOWN_BROWSER, browser_label
@@ -194,6 +195,28 @@ def ad_revenue_by_country(lines: DataFrame) -> DataFrame:
                  F.avg("ad_revenue").alias("avg_ad_revenue")))
 
 
+def site_of(url: Column) -> Column:
+    """Host part of a URL with A-Z in lower case; empty where there is none."""
+    host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def site_report(lines: DataFrame) -> DataFrame:
+    """Visits, distinct visitors, ad revenue and mean visit length of every visited site.
+
+    Only lines that parse into visit rows count, and of these only those whose URL names a
+    site. Visits are first summed up per site and visitor, so a site that draws a large
+    share of all visits is spread over all tasks, and its visitors are then simply counted.
+    """
+    per_visitor = (visit_log_parse(lines).withColumn("site", site_of(F.col("dest_url"))).where(F.col("site") != "")
+                   .groupBy("site", "source_ip")
+                   .agg(F.count(F.lit(1)).alias("visits"), F.sum("ad_revenue").alias("ad_revenue"),
+                        F.sum("duration").alias("duration")))
+    return per_visitor.groupBy("site").agg(
+        F.sum("visits").alias("visits"), F.count(F.lit(1)).alias("visitors"),
+        F.sum("ad_revenue").alias("ad_revenue"), (F.sum("duration") / F.sum("visits")).alias("avg_duration"))
+
+
 # --------------------------------------------------------------------------- browsers and months
 
 
@@ -416,3 +439,7 @@ def run_browser_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_ad_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ad_revenue_by_country(load_visit_log(spark, tables_dir))
+
+
+def run_site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return site_report(load_visit_log(spark, tables_dir))

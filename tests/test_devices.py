@@ -92,10 +92,12 @@ def test_payload_rules(spark):
         b'{"value":1}{"value":2}',
         b'{"value":1},{"value":2}',
         b'{"value":1}}',
+        b'{"value":1,"device":"d","value":2}',
     ]
     topic = _topic(spark, payloads)
     got = {r.offset: r for r in D.readings(topic).collect()}
-    assert set(got) == {0, 1, 2, 3, 4}
+    assert set(got) == {0, 1, 2, 3, 4, 14}
+    assert (got[14].device, got[14].value) == ("d", 2.0)
     assert got[0].device == 'device"é\U0001F600' and got[0].value == 10.0
     assert got[0].reading_time == dt.datetime(2024, 3, 4, 0, 0, 0)
     assert (got[1].device, got[1].value) == ("d2", 20.5)
@@ -106,7 +108,7 @@ def test_payload_rules(spark):
                        9: "not_object", 10: "not_object", 11: "not_object", 12: "not_object",
                        13: "not_object"}
     stats = D.reading_stats(topic).collect()
-    assert [(s.readings, s.min, s.max, s.avg) for s in stats] == [(2, 10.0, 20.5, 15.25)]
+    assert [(s.readings, s.min, s.max, s.avg) for s in stats] == [(3, 2.0, 20.5, pytest.approx(32.5 / 3))]
     assert D.reading_stats(_topic(spark, [b'{"device":"a"}', None])).count() == 0
 
 
