@@ -19,10 +19,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tally.plans import answers, devices, tags, vacancies, visits
+from tally.plans import answers, devices, salary_model, tag_suggestions, tags, vacancies, visits
 from tally.session import RECOMMENDED_CONF
 
-JOB_MODULES = (visits, vacancies, tags, answers, devices)
+JOB_MODULES = (visits, vacancies, salary_model, tags, answers, tag_suggestions, devices)
 
 
 def batch_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
