@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from tally.llm.tables import stored
 from tally.llm.texts import flat, pieces, span_hashes, words
-from tally.llm.word_classes import cluster_words
+from tally.llm.word_classes import cluster_words, code_chunks, spread_chunks
 
 HEAD_WORDS = 1 << 17      # most frequent words, sent to every task with their counts
 SEED_WORDS = 1024         # of these, the ones clustered first, from which all words find classes
 CLASSES = 48
 _END = np.uint64(1)       # stands for the end token; no word hashes to it but by chance
 _LATER = 255              # in place of the class of a word that a join looks up
-_COUNT_BYTES = 4 << 20
 
 
 def text_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,29 +92,34 @@ class ClassModel(NamedTuple):
 
 
 class WordCounts(NamedTuple):
-    """``table`` has ``word`` (hash) and ``count`` of all words, ends included."""
+    """``table`` has ``word`` (hash) and ``count`` of all words, ends included; ``chunks`` the coded texts."""
     table: DataFrame
     tokens: int
     types: int
+    chunks: DataFrame
 
 
 def count_words(docs: DataFrame, text: str = "text") -> WordCounts:
-    """Exact counts of all tokens in ``docs``, added up within tasks first."""
+    """Exact counts of all tokens in ``docs``, whose texts are read and coded once."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from code_chunks((text_tokens(piece.column("text"))[0] for batch in batches for piece in pieces(batch)), _END)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text", _COUNT_BYTES):
-                word, times = np.unique(text_tokens(piece.column("text"))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(times)],
-                                                 names=["word", "count"])
+            for row in batch.to_pylist():
+                times = np.bincount(np.frombuffer(row["tokens"], np.int32)[1:])
+                word = np.frombuffer(row["words"], np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(times)], names=["word", "count"])
 
-    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "word long, count long")
+    chunks = spread_chunks(docs.select(F.col(text).alias("text")).mapInArrow(code, "words binary, tokens binary"))
+    counted = chunks.select("words", "tokens").mapInArrow(count, "word long, count long")
     table = stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     tokens, types = table.agg(F.sum("count"), F.count(F.lit(1))).first()
-    return WordCounts(table, tokens or 0, types)
+    return WordCounts(table, tokens or 0, types, chunks)
 
 
-def fit_class_model(docs: DataFrame, counts: WordCounts, text: str = "text") -> ClassModel:
-    """Classes and smoothed chances from ``docs``, whose words ``counts`` holds.
+def fit_class_model(counts: WordCounts) -> ClassModel:
+    """Classes and smoothed chances from the texts that ``counts`` holds.
 
     The most frequent words are clustered first; from their classes all words find theirs.
     """
@@ -132,16 +136,15 @@ def fit_class_model(docs: DataFrame, counts: WordCounts, text: str = "text") ->
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
         for batch in batches:
-            for piece in pieces(batch):
-                tokens, _ = text_tokens(piece.column("text"))
-                at = np.minimum(np.searchsorted(head, tokens), len(head) - 1)
-                word = np.where(head[at] == tokens, place[at], clustered)
-                pair = np.append(clustered + 1, word[:-1]) * size + word
-                total += np.bincount(pair, minlength=size * size)
+            for row in batch.to_pylist():
+                words = np.frombuffer(row["words"], np.uint64)
+                at = np.minimum(np.searchsorted(head, words), len(head) - 1)
+                word = np.where(head[at] == words, place[at], clustered)[np.frombuffer(row["tokens"], np.int32)]
+                total += np.bincount(word[:-1] * size + word[1:], minlength=size * size)
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "count"])
 
-    found = (docs.select(F.col(text).alias("text")).mapInArrow(neighbours, "pair long, count long")
+    found = (counts.chunks.select("words", "tokens").mapInArrow(neighbours, "pair long, count long")
              .groupBy("pair").agg(F.sum("count").alias("count")).toPandas())  # at most size * size rows
     pairs = np.zeros(size * size, np.int64)
     pairs[found["pair"].to_numpy(np.int64)] = found["count"]
@@ -149,19 +152,13 @@ def fit_class_model(docs: DataFrame, counts: WordCounts, text: str = "text") ->
     of = exchange_classes(pairs, CLASSES)[place]
     seeds = place != clustered
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch):
-                yield pa.RecordBatch.from_arrays([pa.array([text_tokens(piece.column("text"))[0].tobytes()])], names=["tokens"])
-
-    found, between = cluster_words(docs.select(F.col(text).alias("text")).mapInArrow(hashed, "tokens binary"),
-                                   counts.types, _END, head[seeds], of[seeds], CLASSES)
+    found, between = cluster_words(counts.chunks, counts.types, _END, head[seeds], of[seeds], CLASSES)
     table = stored(counts.table.join(found, "word"), "classed-words")
     transition = np.log10((between + 1) / (between.sum(1, keepdims=True) + len(between)))
     size = np.ones(CLASSES + 2)
     for row in table.groupBy("class").agg((F.sum("count") + F.count(F.lit(1))).alias("size")).collect():
         size[row["class"]] += row["size"]
-    frequent = table.join(F.broadcast(docs.sparkSession.createDataFrame(
+    frequent = table.join(F.broadcast(counts.table.sparkSession.createDataFrame(
         pa.table({"word": head.view(np.int64)}))), "word").select("word", "class").toPandas()  # at most HEAD_WORDS
     word_class = np.full(len(head), CLASSES)
     word_class[np.searchsorted(head, frequent["word"].to_numpy(np.int64).view(np.uint64))] = frequent["class"]

@@ -111,9 +111,8 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of each document under a model of six sevenths of them."""
     held_out = remainder("doc_id", 7) == 2
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    learned = docs.where(~held_out)
-    counts = class_lm.count_words(learned)
-    scored = class_lm.score_texts(docs, class_lm.fit_class_model(learned, counts), counts)
+    counts = class_lm.count_words(docs.where(~held_out))
+    scored = class_lm.score_texts(docs, class_lm.fit_class_model(counts), counts)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(counts.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

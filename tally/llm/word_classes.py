@@ -1,7 +1,7 @@
 """Exchange clustering of a whole vocabulary, with words and texts spread over tasks.
 
 Texts are coded once in chunks that number their own words. In each sweep, chunks count
-the classes beside each of their words and send them to the word's block; there the word
+the classes beside each word that may move and send them to the word's block; there the word
 takes its new class, and each chunk gets back the classes of its words.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tally.llm.tables import stored
 
 CHUNK_TOKENS = 4 << 20
-BLOCK_WORDS = 1 << 16
+BLOCK_WORDS = 1 << 14
 _AT_ONCE = 1 << 15  # counts weighed for all classes at once
 _BESIDE = "block int, chunk long, words binary, classes binary, kinds binary, beside binary, times binary"
 _CLASSES = "chunk long, block int, words binary, classes binary"
@@ -69,62 +69,84 @@ def best_classes(of: np.ndarray, word: np.ndarray, beside: np.ndarray, times: np
     return np.where(stays, of, new)
 
 
-def cluster_words(tokens: DataFrame, types: int, end: np.uint64, seeds: np.ndarray, seed_classes: np.ndarray,
+def code_chunks(tokens: Iterator[np.ndarray], end: np.uint64) -> Iterator[pa.RecordBatch]:
+    """Chunks of about ``CHUNK_TOKENS`` tokens: their distinct ``words``, and ``tokens`` as places in these.
+
+    ``tokens`` has hashes of whole texts, each closed by ``end``. A chunk begins with one more ``end``.
+    """
+    held, size = [], 0
+    for texts in tokens:
+        held.append(texts)
+        size += len(texts)
+        if size >= CHUNK_TOKENS:
+            yield _chunk(held, end)
+            held, size = [], 0
+    if held:
+        yield _chunk(held, end)
+
+
+def _chunk(held: list[np.ndarray], end: np.uint64) -> pa.RecordBatch:
+    words, at = np.unique(np.concatenate([[end], *held]), return_inverse=True)
+    return pa.RecordBatch.from_arrays([pa.array([words.tobytes()]), pa.array([at.astype(np.int32).tobytes()])],
+                                      names=["words", "tokens"])
+
+
+def spread_chunks(chunks: DataFrame) -> DataFrame:
+    """``chunks`` with a number each, kept where they are, so that sweeps move classes and counts but no text."""
+    n = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (chunks.withColumn("chunk", F.monotonically_increasing_id())
+            .repartition(n, "chunk").persist(StorageLevel.DISK_ONLY))
+
+
+def cluster_words(chunks: DataFrame, types: int, end: np.uint64, seeds: np.ndarray, seed_classes: np.ndarray,
                   classes: int, sweeps: int = 8) -> tuple[DataFrame, np.ndarray]:
     """``word`` and ``class`` of all words, and how often each class follows each other.
 
-    ``tokens`` has binary ``tokens``: hashes of whole texts, each closed by ``end``. ``seeds``
-    (sorted) begin in ``seed_classes``, other words in none. After the first sweep half of
-    the words may move at a time, so that neighbours do not swap for ever. Sweeps end when
-    the likelihood no longer rises. ``end`` keeps class ``classes + 1``.
+    ``chunks`` comes from ``spread_chunks``. ``seeds`` (sorted) begin in ``seed_classes``, other
+    words in none. Of the words with a class half may move at a time, so that neighbours do
+    not swap for ever. Sweeps end when the likelihood no longer rises. ``end`` keeps class
+    ``classes + 1``.
     """
-    spark, all_classes = tokens.sparkSession, classes + 2
+    spark, all_classes = chunks.sparkSession, classes + 2
     shift = np.uint64(64 - max(3, int(np.ceil(np.log2(max(types, 1) / BLOCK_WORDS)))))
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def chunk() -> pa.RecordBatch:
-            words, at = np.unique(np.concatenate([[end], *held]), return_inverse=True)
-            return pa.RecordBatch.from_arrays([pa.array([words.tobytes()]), pa.array([at.astype(np.int32).tobytes()])],
-                                              names=["words", "tokens"])
-        for batch in batches:
-            for row in batch.column("tokens"):
-                held.append(np.frombuffer(row.as_buffer(), np.uint64))
-                size += len(held[-1])
-                if size >= CHUNK_TOKENS:
-                    yield chunk()
-                    held, size = [], 0
-        if held:
-            yield chunk()
-
-    def count(chunk: pa.Table, given: pa.Table) -> pa.Table:
-        rows = []
-        for row in chunk.to_pylist():
-            words, at = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.int32)
-            if given.num_rows:
-                of = np.frombuffer(b"".join(x["classes"] for x in given.sort_by("block").to_pylist()), np.uint8)
-            else:
-                place = np.minimum(np.searchsorted(seeds, words), len(seeds) - 1)
-                of = np.where(seeds[place] == words, seed_classes[place], classes).astype(np.uint8)
-            beside = of[at].astype(np.int64)
-            key = np.concatenate([at[:-1] * np.int64(2 * all_classes) + beside[1:],
-                                  at[1:] * np.int64(2 * all_classes) + all_classes + beside[:-1]])
-            key, times = np.unique(key, return_counts=True)
-            word, kind = np.divmod(key, 2 * all_classes)
-            kinds = np.bincount(word, minlength=len(words)).astype(np.uint8)
-            block = (words >> shift).astype(np.int64)
-            starts = np.flatnonzero(np.diff(block, prepend=-1))
-            for a, b in zip(starts, [*starts[1:], len(words)]):
-                i, j = np.searchsorted(word, [a, b])
-                rows.append((int(block[a]), row["chunk"], words[a:b].tobytes(), of[a:b].tobytes(), kinds[a:b].tobytes(),
-                             kind[i:j].astype(np.uint8).tobytes(), times[i:j].astype(np.uint32).tobytes()))
-            pairs = np.bincount(beside[:-1] * all_classes + beside[1:], minlength=all_classes ** 2)
-            rows.append((-1, row["chunk"], b"", b"", b"", b"", pairs.astype(np.int64).tobytes()))
-        types = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
-        columns = list(zip(*rows)) or [()] * 7
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)],
-                        names=["block", "chunk", "words", "classes", "kinds", "beside", "times"])
+    def movable(words: np.ndarray, of: np.ndarray, sweep: int) -> np.ndarray:
+        return (words != end) & ((of >= classes) | ((words & np.uint64(1)) != np.uint64(sweep % 2)))
+
+    def counter(sweep: int):
+        def count(chunk: pa.Table, given: pa.Table) -> pa.Table:
+            rows = []
+            for row in chunk.to_pylist():
+                words, at = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.int32)
+                if given.num_rows:
+                    of = np.frombuffer(b"".join(x["classes"] for x in given.sort_by("block").to_pylist()), np.uint8)
+                else:
+                    place = np.minimum(np.searchsorted(seeds, words), len(seeds) - 1)
+                    of = np.where(seeds[place] == words, seed_classes[place], classes).astype(np.uint8)
+                beside = of[at].astype(np.int32)
+                pairs = np.bincount(beside[:-1] * all_classes + beside[1:], minlength=all_classes ** 2)
+                rows.append((-1, row["chunk"], b"", b"", b"", b"", pairs.astype(np.int64).tobytes()))
+                if sweep == sweeps:
+                    continue  # only the likelihood is wanted
+                moves = movable(words, of, sweep)[at]
+                here, there = np.flatnonzero(moves[:-1]), np.flatnonzero(moves[1:])
+                # A chunk's words times its classes fit 31 bits, which sort faster.
+                key = np.concatenate([at[here] * (2 * all_classes) + beside[here + 1],
+                                      at[there + 1] * (2 * all_classes) + (all_classes + beside[there])]).astype(np.int32)
+                key, times = np.unique(key, return_counts=True)
+                word, kind = np.divmod(key, np.int32(2 * all_classes))
+                kinds = np.bincount(word, minlength=len(words)).astype(np.uint8)
+                block = (words >> shift).astype(np.int64)
+                starts = np.flatnonzero(np.diff(block, prepend=-1))
+                for a, b in zip(starts, [*starts[1:], len(words)]):
+                    i, j = np.searchsorted(word, [a, b])
+                    rows.append((int(block[a]), row["chunk"], words[a:b].tobytes(), of[a:b].tobytes(), kinds[a:b].tobytes(),
+                                 kind[i:j].astype(np.uint8).tobytes(), times[i:j].astype(np.uint32).tobytes()))
+            types = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
+            columns = list(zip(*rows)) or [()] * 7
+            return pa.table([pa.array(c, t) for c, t in zip(columns, types)],
+                            names=["block", "chunk", "words", "classes", "kinds", "beside", "times"])
+        return count
 
     def chooser(between: np.ndarray, sweep: int):
         def choose(table: pa.Table) -> pa.Table:
@@ -135,9 +157,10 @@ def cluster_words(tokens: DataFrame, types: int, end: np.uint64, seeds: np.ndarr
             key = np.repeat(at, read("kinds", np.uint8)) * (2 * all_classes) + read("beside", np.uint8)
             key, place = np.unique(key, return_inverse=True)
             times = np.bincount(place, read("times", np.uint32))
-            new = best_classes(of, key // (2 * all_classes), key % (2 * all_classes), times, between, classes)
-            fixed = (words == end) | ((of < classes) & ((words & np.uint64(1)) == np.uint64(sweep % 2)))
-            new = np.where(fixed, of, new).astype(np.uint8)
+            moves = np.flatnonzero(movable(words, of, sweep))
+            word, kind = np.divmod(key, 2 * all_classes)
+            new = of.astype(np.uint8)
+            new[moves] = best_classes(of[moves], np.searchsorted(moves, word), kind, times, between, classes)
             cuts = np.cumsum([0] + [len(r["words"]) // 8 for r in rows])
             block = rows[0]["block"]
             out = [(r["chunk"], block, None, new[at[a:b]].tobytes()) for r, a, b in zip(rows, cuts, cuts[1:])]
@@ -146,14 +169,10 @@ def cluster_words(tokens: DataFrame, types: int, end: np.uint64, seeds: np.ndarr
                             names=["chunk", "block", "words", "classes"])
         return choose
 
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Kept where its partition is, so that sweeps move classes and counts but no text.
-    chunks = (tokens.mapInArrow(code, "words binary, tokens binary").withColumn("chunk", F.monotonically_increasing_id())
-              .repartition(n, "chunk").persist(StorageLevel.DISK_ONLY))
     given, best, kept = spark.createDataFrame([], _CLASSES), -np.inf, None
     for sweep in range(sweeps + 1):
         counted = (chunks.groupBy("chunk").cogroup(given.where("chunk >= 0").groupBy("chunk"))
-                   .applyInArrow(count, _BESIDE).persist(StorageLevel.DISK_ONLY))
+                   .applyInArrow(counter(sweep), _BESIDE).persist(StorageLevel.DISK_ONLY))
         between = np.zeros(all_classes ** 2)
         for row in counted.where("block < 0").select("times").toLocalIterator():
             between += np.frombuffer(row.times, np.int64)

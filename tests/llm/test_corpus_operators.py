@@ -223,7 +223,7 @@ def test_language_model_counts_and_odd_texts(spark, odd_docs):
     counts = class_lm.count_words(odd_docs)
     words = Counter(w for r in odd_docs.collect() for w in [*(r.text or "").encode().lower().split(), None])
     assert (counts.tokens, counts.types) == (sum(words.values()), len(words))
-    rows = {r.doc_id: r for r in class_lm.score_texts(odd_docs, class_lm.fit_class_model(odd_docs, counts), counts).collect()}
+    rows = {r.doc_id: r for r in class_lm.score_texts(odd_docs, class_lm.fit_class_model(counts), counts).collect()}
     total = np.log10(counts.tokens + counts.types + 1)
     assert rows[0].n_tokens == 1 and rows[0].base_score == pytest.approx(np.log10(11) - total)
     assert rows[3].base_score == pytest.approx(np.log10(11) + np.log10(3) - 2 * total)
@@ -239,7 +239,7 @@ def test_rare_words_take_the_class_of_their_neighbours(spark, monkeypatch):
     docs = _docs(spark, [" ".join(word("ab"[i % 2]) for i in range(40)) for _ in range(300)]
                  + ["a1 b1 a399 b398 a397 b2", "a1 a399 b398 b397 a397 b2"])
     counts = class_lm.count_words(docs)
-    model = class_lm.fit_class_model(docs, counts)
+    model = class_lm.fit_class_model(counts)
     rows = {r.doc_id: r for r in class_lm.score_texts(docs, model, counts).collect()}
     assert model.table.count() == counts.types and model.table.where(f"class = {model.unseen}").count() == 0
     assert rows[300].score > rows[301].score + 2
