@@ -22,6 +22,7 @@ from tally.llm.word_classes import cluster_words, code_chunks, spread_chunks
 HEAD_WORDS = 1 << 17      # most frequent words, sent to every task with their counts
 SEED_WORDS = 1024         # of these, the ones clustered first, from which all words find classes
 CLASSES = 48
+COUNTED_WORDS = 1 << 20   # words of chunks whose counts a task adds up before it sends them
 _END = np.uint64(1)       # stands for the end token; no word hashes to it but by chance
 _LATER = 255              # in place of the class of a word that a join looks up
 
@@ -96,6 +97,7 @@ class WordCounts(NamedTuple):
     table: DataFrame
     tokens: int
     types: int
+    places: int               # sum of the number of different words of each chunk
     chunks: DataFrame
 
 
@@ -104,18 +106,30 @@ def count_words(docs: DataFrame, text: str = "text") -> WordCounts:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from code_chunks((text_tokens(piece.column("text"))[0] for batch in batches for piece in pieces(batch)), _END)
 
+    def added(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        word, place = np.unique(np.concatenate([w for w, _ in held]), return_inverse=True)
+        times = np.concatenate([t for _, t in held])
+        return pa.RecordBatch.from_arrays([pa.array(word), pa.array(np.bincount(place, times).astype(np.int64)),
+                                           pa.array(np.bincount(place))], names=["word", "count", "places"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for row in batch.to_pylist():
-                times = np.bincount(np.frombuffer(row["tokens"], np.int32)[1:])
                 word = np.frombuffer(row["words"], np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(times)], names=["word", "count"])
+                held.append((word, np.bincount(np.frombuffer(row["tokens"], np.int32)[1:], minlength=len(word))))
+                size += len(word)
+                if size >= COUNTED_WORDS:
+                    yield added(held)
+                    held, size = [], 0
+        if held:
+            yield added(held)
 
     chunks = spread_chunks(docs.select(F.col(text).alias("text")).mapInArrow(code, "words binary, tokens binary"))
-    counted = chunks.select("words", "tokens").mapInArrow(count, "word long, count long")
-    table = stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    tokens, types = table.agg(F.sum("count"), F.count(F.lit(1))).first()
-    return WordCounts(table, tokens or 0, types, chunks)
+    counted = chunks.select("words", "tokens").mapInArrow(count, "word long, count long, places long")
+    table = stored(counted.groupBy("word").agg(F.sum("count").alias("count"), F.sum("places").alias("places")), "word-counts")
+    tokens, types, places = table.agg(F.sum("count"), F.count(F.lit(1)), F.sum("places")).first()
+    return WordCounts(table.drop("places"), tokens or 0, types, places or 0, chunks)
 
 
 def fit_class_model(counts: WordCounts) -> ClassModel:
@@ -152,7 +166,7 @@ def fit_class_model(counts: WordCounts) -> ClassModel:
     of = exchange_classes(pairs, CLASSES)[place]
     seeds = place != clustered
 
-    found, between = cluster_words(counts.chunks, counts.types, _END, head[seeds], of[seeds], CLASSES)
+    found, between = cluster_words(counts.chunks, counts.types, counts.places, _END, head[seeds], of[seeds], CLASSES)
     table = stored(counts.table.join(found, "word"), "classed-words")
     transition = np.log10((between + 1) / (between.sum(1, keepdims=True) + len(between)))
     size = np.ones(CLASSES + 2)

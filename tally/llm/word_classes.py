@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tally.llm.tables import stored
 
-CHUNK_TOKENS = 4 << 20
+CHUNK_TOKENS = 1 << 20
 BLOCK_WORDS = 1 << 14
+BLOCK_PLACES = 1 << 17  # a word takes a place in each chunk that has it
 _AT_ONCE = 1 << 15  # counts weighed for all classes at once
 _BESIDE = "block int, chunk long, words binary, classes binary, kinds binary, beside binary, times binary"
 _CLASSES = "chunk long, block int, words binary, classes binary"
@@ -98,17 +99,18 @@ def spread_chunks(chunks: DataFrame) -> DataFrame:
             .repartition(n, "chunk").persist(StorageLevel.DISK_ONLY))
 
 
-def cluster_words(chunks: DataFrame, types: int, end: np.uint64, seeds: np.ndarray, seed_classes: np.ndarray,
+def cluster_words(chunks: DataFrame, types: int, places: int, end: np.uint64, seeds: np.ndarray, seed_classes: np.ndarray,
                   classes: int, sweeps: int = 8) -> tuple[DataFrame, np.ndarray]:
     """``word`` and ``class`` of all words, and how often each class follows each other.
 
-    ``chunks`` comes from ``spread_chunks``. ``seeds`` (sorted) begin in ``seed_classes``, other
+    ``chunks`` comes from ``spread_chunks``, with ``types`` different words, and ``places`` if words
+    of different chunks count as different. Both limit what a word's block receives. ``seeds`` (sorted) begin in ``seed_classes``, other
     words in none. Of the words with a class half may move at a time, so that neighbours do
     not swap for ever. Sweeps end when the likelihood no longer rises. ``end`` keeps class
     ``classes + 1``.
     """
     spark, all_classes = chunks.sparkSession, classes + 2
-    shift = np.uint64(64 - max(3, int(np.ceil(np.log2(max(types, 1) / BLOCK_WORDS)))))
+    shift = np.uint64(64 - max(3, int(np.ceil(np.log2(max(types / BLOCK_WORDS, places / BLOCK_PLACES, 1))))))
 
     def movable(words: np.ndarray, of: np.ndarray, sweep: int) -> np.ndarray:
         return (words != end) & ((of >= classes) | ((words & np.uint64(1)) != np.uint64(sweep % 2)))
