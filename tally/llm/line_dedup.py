@@ -2,86 +2,111 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.tables import stored
+from tally.llm.tables import free_names, stored
 from tally.llm.texts import WORD_PATTERN
 
-PART_WORDS = 5     # pages are compared by their runs of so many words
-SAMPLE = 32        # runs with the smallest hashes, which stand for the page
-COPY_SHARE = 0.75  # a page is a near copy if other pages have this share of its sample
+MAX_RATIO = 0.01   # largest share of a site's pages that a line may stand on ...
+SPARE_PAGES = 4    # ... beyond this number of pages, since on small sites a share says little
+RUN_WORDS = 5      # a line with a run of so many words of a frequent line is an edited copy of it
+OWN_SHARE = 0.1    # a page with less text of its own than this is a copy of other pages
 
 
-def near_copy_keys(docs: DataFrame) -> DataFrame:
-    """``page`` and ``key`` of near copies among ``docs`` (``host``, ``page``, ``text``).
+def _key(host: Column, text: Column) -> Column:
+    return F.xxhash64(host.isNull(), host, text)
 
-    Near copies of a text have one key. A page's sample is taken by hash, so near copies
-    have nearly the same one, and what only one of them says never names the group: each
-    page takes the most widespread run that it or a page with one of its runs holds.
+
+def _lines(text: Column) -> Column:
+    """Lines without surrounding spaces, each once; blank ones are left out."""
+    return F.array_distinct(F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != ""))
+
+
+def _runs(lines: DataFrame) -> DataFrame:
+    """``lines`` (``host``, ``line``, ...) with ``n_words`` and one row for each ``run`` of words; a short line is one run."""
+    split = lines.withColumn("words", F.regexp_extract_all("line", F.lit(f"({WORD_PATTERN})")))
+    hashed = split.withColumn("words", F.transform("words", lambda x: F.xxhash64(x))).withColumn("n_words", F.size("words"))
+    run = lambda x, i: F.xxhash64(F.col("host").isNull(), "host", x, *[F.get("words", i + k) for k in range(1, RUN_WORDS)])
+    runs = F.slice(F.transform("words", run), 1, F.greatest(F.col("n_words") - RUN_WORDS + 1, F.lit(1)))
+    return hashed.select(*lines.columns, "n_words", F.explode(F.array_distinct(runs)).alias("run"))
+
+
+def _by_host(lines: DataFrame) -> DataFrame:
+    """``of`` and ``frequent``: the keys of each host's lines. Stored, so that Spark broadcasts it only if it is small."""
+    return stored(lines.groupBy(F.col("host").alias("of")).agg(F.collect_list("key").alias("frequent")), "frequent-lines")
+
+
+def original_pages(pages: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``page`` of those ``pages`` (``host``, ``page``, ``text``) with frequent lines that also say something of their own.
+
+    A line is a page's own if none of its word runs stands in a ``frequent`` line of the host.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD_PATTERN})"))
-    hashed = docs.select("host", "page", F.transform(words, lambda x: F.xxhash64(x)).alias("words"))
-    run = lambda x, i: F.xxhash64(F.col("host").isNull(), "host", x, *[F.get("words", i + k) for k in range(1, PART_WORDS)])
-    runs = F.slice(F.transform("words", run), 1, F.greatest(F.size("words") - PART_WORDS + 1, F.lit(1)))
-    sample = F.slice(F.sort_array(F.array_distinct(runs)), 1, SAMPLE)
-    parts = stored(hashed.select("page", sample.alias("parts")).dropDuplicates(["page"])
-                   .select("page", F.size("parts").alias("size"), F.explode("parts").alias("part")), "page-parts")
-    # Rank by the number of pages, ties by hash, in one number.
-    spread = parts.groupBy("part").count().where("count > 1").select(
-        "part", (F.shiftleft("count", 32) + F.col("part").bitwiseAND(0xFFFFFFFF)).alias("rank"))
-    shared = parts.join(spread, "part")
-    copies = (shared.groupBy("page", "size").agg(F.count(F.lit(1)).alias("shared"), F.max("rank").alias("rank"))
-              .where(F.col("shared") >= COPY_SHARE * F.col("size")).select("page", "rank"))
-    held = stored(parts.join(copies, "page").select("page", "part", "rank"), "copied-parts")
-    widest = held.groupBy("part").agg(F.max("rank").alias("key"))
-    return held.join(widest, "part").groupBy("page").agg(F.max("key").alias("key"))
+    held = pages.join(frequent, F.col("host").eqNullSafe(F.col("of"))).select(
+        "host", "page", "frequent", _lines(F.col("text")).alias("lines")).withColumn(
+        "is_frequent", F.transform("lines", lambda x: F.array_contains("frequent", _key(F.col("host"), x)))).where(
+        F.exists("is_frequent", lambda x: x))
+    listed = held.select("host", "page", F.explode(F.arrays_zip("lines", "is_frequent")).alias("x")).select(
+        "host", "page", F.col("x.lines").alias("line"), F.col("x.is_frequent").alias("is_frequent"))
+    known = stored(_runs(listed.where("is_frequent").select("host", "line").distinct())
+                   .select(F.col("run").alias("known")).distinct(), "frequent-runs")
+    # Frequent lines count as known without a look at their runs.
+    other = (_runs(listed.where("not is_frequent").select("host", "page", "line")).join(known, F.col("run") == F.col("known"), "left")
+             .groupBy("page", F.xxhash64("line").alias("line")).agg(F.max("n_words").alias("n_words"), F.count("known").alias("shared")))
+    own = other.groupBy("page").agg(F.sum(F.when(F.col("shared") == 0, F.col("n_words")).otherwise(0)).alias("own"),
+                                    F.sum("n_words").alias("others"))
+    frequent_words = listed.where("is_frequent").groupBy("page", F.xxhash64("line").alias("line")).agg(
+        F.max(F.regexp_count("line", F.lit(WORD_PATTERN))).alias("n_words")).groupBy("page").agg(F.sum("n_words").alias("n_words"))
+    return own.join(frequent_words, "page").where(F.col("own") > OWN_SHARE * (F.col("others") + F.col("n_words"))).select("page")
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
-                      max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
-    """``host`` and ``lines``: hashes of the lines on over ``max_ratio`` of the host's pages.
-
-    Lines are compared without surrounding spaces; blank ones never count. Equal pages
-    and near copies count as one page, so copies of a text do not make its lines boilerplate.
-    A line must stand on ``min_pages`` pages at least. Both counts are sums of partial
-    counts over (host, line, page) keys, so one large host or one very frequent line
-    is spread over all tasks. A host keeps at most (lines per page) / ``max_ratio`` lines.
+                      max_ratio: float = MAX_RATIO) -> DataFrame:
+    """``of`` (host) and ``frequent``: keys of the lines on over ``max_ratio`` of the host's pages, and four more.
+
+    Lines are compared without surrounding spaces; blank ones never count. Equal pages count
+    as one. So do, together, all pages of a host that say next to nothing of their own:
+    they are copies of each other with small changes, which don't make their lines
+    boilerplate. A menu on pages that differ otherwise is counted on each.
+
+    Counts are sums of partial counts over (line, page) keys, so one large host or one
+    very frequent line is spread over all tasks. A host keeps at most (lines per page) /
+    ``max_ratio`` lines.
     """
-    pages = docs.select(F.col(host).alias("host"), F.xxhash64(F.col(host).isNull(), host, text).alias("page"),
-                        F.col(text).alias("text"))
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.xxhash64(F.trim(x)))
-    # 0 stands for the page itself: it counts the host's pages in the same aggregation.
-    lined = pages.select("host", "page", F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), lines)).alias("lines"))
-    copies = stored(near_copy_keys(pages), "near-copies")
-    seen = (lined.join(copies, "page", "left")
-            .select("host", F.coalesce("key", "page").alias("page"), F.explode("lines").alias("line"))
-            .where(F.col("line") != F.xxhash64(F.lit(""))))
-    pages = stored(seen.distinct().groupBy("host", "line").count().where(
-        (F.col("count") >= min_pages) | (F.col("line") == 0)), "line-pages")
-    totals = pages.where("line = 0").select(F.col("host").alias("_host"), F.col("count").alias("_all"))
-    frequent = pages.where("line <> 0").join(totals, F.col("host").eqNullSafe(F.col("_host")))
-    return (frequent.where(F.col("count") > max_ratio * F.col("_all"))
-            .groupBy("host").agg(F.collect_list("line").alias("lines")))
+    pages = docs.select(F.col(f"`{host}`").alias("host"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    pages = pages.withColumn("page", _key(F.col("host"), F.col("text")))
+    # The key 0 stands for the page itself: it counts the host's pages in the same aggregation.
+    keys = F.transform(_lines(F.col("text")), lambda x: _key(F.col("host"), x))
+    seen = pages.select("host", "page", F.explode(F.concat(F.array(F.lit(0).cast("long")), keys)).alias("key"))
+    counted = stored(seen.distinct().groupBy("host", "key").count().where(
+        (F.col("count") > SPARE_PAGES) | (F.col("key") == 0)), "line-pages")
+    totals = counted.where("key = 0").select(F.col("host").alias("_host"), (SPARE_PAGES + max_ratio * F.col("count")).alias("most"))
+    often = stored(counted.where("key <> 0").join(totals, F.col("host").eqNullSafe(F.col("_host")))
+                   .where(F.col("count") > F.col("most")).select("host", "key", "most"), "often-seen")
+    frequent = _by_host(often)
+    if often.isEmpty():
+        return frequent
+    original = stored(original_pages(pages, frequent), "original-pages").withColumnRenamed("page", "original")
+    stands = seen.join(often.select(F.col("key").alias("often"), "most"), F.col("key") == F.col("often")).select(
+        "host", "page", "key", "most").distinct()
+    pages_of = stands.join(original, F.col("page") == F.col("original"), "left").groupBy("host", "key", "most").agg(
+        (F.count("original") + F.max(F.col("original").isNull().cast("int"))).alias("count"))
+    return _by_host(pages_of.where(F.col("count") > F.col("most")))
 
 
 def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text",
-                     max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
+                     max_ratio: float = MAX_RATIO) -> DataFrame:
     """``docs`` with boilerplate lines cut out of ``text``; every row and column stays.
 
     A null host is a site of its own. A null text stays null and a text made of
     boilerplate alone becomes empty. Line order, blank lines and repeated rows stay.
-    Columns whose names clash with those used here are left alone: the looked-up
-    hashes carry a name no column of ``docs`` has.
+    Columns may have any names.
     """
-    added = "_boilerplate"
-    while added in docs.columns:
-        added += "_"
-    # Of a stored table Spark knows the size, so it is broadcast only where it is small.
-    found = stored(boilerplate_lines(docs, host, text, max_ratio, min_pages), "boilerplate").select(
-        F.col("host").alias(added + "host"), F.col("lines").alias(added))
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(
-        F.col(added), F.xxhash64(F.trim(x)))), "\n")
-    return (docs.join(found, F.col(host).eqNullSafe(F.col(added + "host")), "left")
-            .withColumn(text, F.when(F.col(added).isNull(), F.col(text)).otherwise(kept))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    added, site_of = free_names(docs, "boilerplate", "site")
+    found = boilerplate_lines(docs, host, text, max_ratio).select(
+        F.col("of").alias(site_of), F.col("frequent").alias(added))
+    site, whole = F.col(f"`{host}`"), F.col(f"`{text}`")
+    kept = F.array_join(F.filter(F.split(whole, "\n"), lambda x: ~F.array_contains(added, _key(site, F.trim(x)))), "\n")
+    cut = F.when(F.col(added).isNull(), whole).otherwise(kept).alias(text)
+    return docs.join(found, site.eqNullSafe(F.col(site_of)), "left").select(
+        *[cut if c == text else F.col(f"`{c}`") for c in docs.columns])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.llm.tables import stored
+from tally.llm.tables import columns_of, free_names, quoted, stored
 from tally.llm.texts import WORD_PATTERN
 
 _ROW_BITS = 33  # monotonically_increasing_id packs (partition << 33) + row number
@@ -129,9 +129,10 @@ def take_mix(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as ``mix_sources`` takes it.
 
     Takes the settings of ``mix_sources``. Rows with equal (or null) keys are taken equally often.
+    All columns keep their values, whatever their names.
     """
-    copies = mix_sources(docs, key, **settings).groupBy(F.col(key).alias("_key")).agg(
-        F.max("copies").alias("_copies")).where(F.col("_copies") > 0)
-    taken = docs.join(copies, docs[key].eqNullSafe(copies["_key"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(
-        *[docs[c] for c in docs.columns])
+    taken, times, copy = free_names(docs, "taken_key", "times", "copy")
+    copies = mix_sources(docs, key, **settings).groupBy(F.col(quoted(key)).alias(taken)).agg(
+        F.max("copies").alias(times)).where(F.col(times) > 0)
+    return (docs.join(copies, F.col(quoted(key)).eqNullSafe(F.col(taken)))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), times))).select(*columns_of(docs)))

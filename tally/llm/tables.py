@@ -21,6 +21,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` for helper columns, made longer where ``df`` has such columns."""
+    taken, found = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
+def columns_of(df: DataFrame) -> list[Column]:
+    """All columns of ``df``, whatever their names, to select from a frame made from it."""
+    return [F.col(quoted(c)) for c in df.columns]
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def running_total(rows: DataFrame, order: list[str | Column], value: str, total: str) -> DataFrame:
     """``rows`` with the sum of ``value`` over all rows that come before in ``order``.
 

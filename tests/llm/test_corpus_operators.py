@@ -260,6 +260,31 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert rows[43].text is None and rows[44].text == "" and rows[3].host == "kept" and len(rows) == 45
 
 
+def test_menu_goes_though_pages_say_little_else(spark):
+    word = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    menu = word("menu", 80)
+    rows = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(
+        _docs(spark, [f"{menu}\n{word(i, 10)}" for i in range(600)])).collect()}
+    assert rows == {i: word(i, 10) for i in range(600)}
+
+
+def test_boilerplate_needs_more_than_four_pages_and_the_share(spark):
+    """Against plain counts, on pages that all have text of their own."""
+    rng = random.Random(5)
+    texts, sources = [], []
+    for i in range(900):
+        lines = [f"common {int(rng.paretovariate(0.6))}" for _ in range(3)] + [" ".join(f"own{i}x{k}" for k in range(9))]
+        rng.shuffle(lines)
+        texts.append("\n".join(lines))
+        sources.append(rng.choice(["a", "b", "b", "b", None]))
+    pages, stands = Counter(sources), Counter()
+    for t, s in zip(texts, sources):
+        stands.update({(s, line) for line in t.split("\n")})
+    expected = ["\n".join(x for x in t.split("\n") if stands[s, x] <= 4 + 0.02 * pages[s]) for t, s in zip(texts, sources)]
+    rows = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(_docs(spark, texts, sources), max_ratio=0.02).collect()}
+    assert [rows[i] for i in range(900)] == expected and expected != texts
+
+
 def test_one_whole_text_of_many_near_copies_survives(spark):
     rng = random.Random(8)
     line = lambda: [f"w{rng.randrange(10**6)}" for _ in range(15)]
