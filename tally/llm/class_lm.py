@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.tables import stored
 from tally.llm.texts import flat, pieces, span_hashes, words
-from tally.llm.word_classes import cluster_words, code_chunks, spread_chunks
+from tally.llm.word_classes import cluster_words, code_chunks, spread_chunks, token_places
 
 HEAD_WORDS = 1 << 17      # most frequent words, sent to every task with their counts
 SEED_WORDS = 1024         # of these, the ones clustered first, from which all words find classes
@@ -117,7 +117,7 @@ def count_words(docs: DataFrame, text: str = "text") -> WordCounts:
         for batch in batches:
             for row in batch.to_pylist():
                 word = np.frombuffer(row["words"], np.int64)
-                held.append((word, np.bincount(np.frombuffer(row["tokens"], np.int32)[1:], minlength=len(word))))
+                held.append((word, np.bincount(token_places(row["tokens"])[1:], minlength=len(word))))
                 size += len(word)
                 if size >= COUNTED_WORDS:
                     yield added(held)
@@ -153,7 +153,7 @@ def fit_class_model(counts: WordCounts) -> ClassModel:
             for row in batch.to_pylist():
                 words = np.frombuffer(row["words"], np.uint64)
                 at = np.minimum(np.searchsorted(head, words), len(head) - 1)
-                word = np.where(head[at] == words, place[at], clustered)[np.frombuffer(row["tokens"], np.int32)]
+                word = np.where(head[at] == words, place[at], clustered)[token_places(row["tokens"])]
                 total += np.bincount(word[:-1] * size + word[1:], minlength=size * size)
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "count"])

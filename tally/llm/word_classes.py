@@ -86,9 +86,19 @@ def code_chunks(tokens: Iterator[np.ndarray], end: np.uint64) -> Iterator[pa.Rec
         yield _chunk(held, end)
 
 
+def packed_places(at: np.ndarray) -> bytes:
+    """Whole numbers with their low halves first, then the high ones, which are nearly all alike and shrink when stored."""
+    return at.astype("<u2").tobytes() + (at >> 16).astype("<u2").tobytes()
+
+
+def token_places(packed: bytes) -> np.ndarray:
+    low, high = np.frombuffer(packed, "<u2").reshape(2, -1).astype(np.int32)
+    return low | high << 16
+
+
 def _chunk(held: list[np.ndarray], end: np.uint64) -> pa.RecordBatch:
     words, at = np.unique(np.concatenate([[end], *held]), return_inverse=True)
-    return pa.RecordBatch.from_arrays([pa.array([words.tobytes()]), pa.array([at.astype(np.int32).tobytes()])],
+    return pa.RecordBatch.from_arrays([pa.array([words.tobytes()]), pa.array([packed_places(at)])],
                                       names=["words", "tokens"])
 
 
@@ -119,7 +129,7 @@ def cluster_words(chunks: DataFrame, types: int, places: int, end: np.uint64, se
         def count(chunk: pa.Table, given: pa.Table) -> pa.Table:
             rows = []
             for row in chunk.to_pylist():
-                words, at = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.int32)
+                words, at = np.frombuffer(row["words"], np.uint64), token_places(row["tokens"])
                 if given.num_rows:
                     of = np.frombuffer(b"".join(x["classes"] for x in given.sort_by("block").to_pylist()), np.uint8)
                 else:
@@ -171,13 +181,22 @@ def cluster_words(chunks: DataFrame, types: int, places: int, end: np.uint64, se
                             names=["chunk", "block", "words", "classes"])
         return choose
 
+    def listed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(all_classes ** 2, np.int64)
+        for batch in batches:
+            for times in batch.column("times"):
+                total += np.frombuffer(times.as_py(), np.int64)
+        pair = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int32()), pa.array(total[pair])], names=["pair", "count"])
+
     given, best, kept = spark.createDataFrame([], _CLASSES), -np.inf, None
     for sweep in range(sweeps + 1):
         counted = (chunks.groupBy("chunk").cogroup(given.where("chunk >= 0").groupBy("chunk"))
                    .applyInArrow(counter(sweep), _BESIDE).persist(StorageLevel.DISK_ONLY))
         between = np.zeros(all_classes ** 2)
-        for row in counted.where("block < 0").select("times").toLocalIterator():
-            between += np.frombuffer(row.times, np.int64)
+        pairs = (counted.where("block < 0").select("times").mapInArrow(listed_pairs, "pair int, count long")
+                 .groupBy("pair").agg(F.sum("count").alias("count")).toPandas())  # at most one row for two classes
+        between[pairs["pair"].to_numpy(int)] = pairs["count"]
         between = between.reshape(all_classes, all_classes)
         # The first counts are of seeds alone; any clustering of all words comes after them.
         reached = likelihood(between) if sweep else -np.inf
