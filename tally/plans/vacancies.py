@@ -151,6 +151,27 @@ def vacancy_salary_history(vacancies: DataFrame) -> DataFrame:
                           F.lead("published_at").over(in_order).alias("valid_to"))
 
 
+def city_pay_index(vacancies: DataFrame, currency: str = "RUR") -> DataFrame:
+    """How far each city pays above or below the whole market for the same job titles; 1 is the market's level.
+
+    Each vacancy counts once, by its latest snapshot, if it states a city, a title and a lower
+    bound in ``currency``. Its distance is that of its logarithm from the mean of all with
+    the same title, whose case and spacing don't matter; ``pay_index`` is the mean distance, as a factor.
+
+    Vacancies are added up by city and title first, so a title or city that a large share
+    of them has is one row per partner when the titles' means are joined.
+    """
+    current = vacancy_current(vacancies).where(
+        (F.col("salary_from") > 0) & (F.col("currency") == currency) & F.col("city").isNotNull() & F.col("name").isNotNull())
+    title = F.trim(F.regexp_replace(F.lower("name"), r"(?U)\s+", " "))
+    cells = current.groupBy("city", title.alias("title")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.log("salary_from")).alias("total"))
+    market = cells.groupBy("title").agg((F.sum("total") / F.sum("n")).alias("mean"))
+    return cells.join(market, "title").groupBy("city").agg(
+        F.sum("n").alias("vacancies"),
+        F.exp(F.sum(F.col("total") - F.col("n") * F.col("mean")) / F.sum("n")).alias("pay_index"))
+
+
 def salary_by_role_and_city_current(vacancies: DataFrame,
                                     roles: Mapping[str, Sequence[str]] = ROLE_KEYWORDS) -> DataFrame:
     """Mean ``salary.from`` per role and city, counting each vacancy once by its latest snapshot."""
@@ -236,3 +257,7 @@ def run_salary_median_by_role_city_approx(spark: SparkSession, tables_dir: str)
 
 def run_vacancy_salary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vacancy_salary_history(load_vacancies(spark, tables_dir))
+
+
+def run_city_pay_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return city_pay_index(load_vacancies(spark, tables_dir))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.broadcast import broadcast_if_small
-from tally.plans.visits import visit_log_parse
+from tally.plans.visits import load_visit_log, visit_log_parse
 
 LEAST_VISITORS = 5
 
@@ -55,3 +56,11 @@ def visit_log_release(lines: DataFrame, key: bytes, least_visitors: int = LEAST_
         pseudonym(F.col("source_ip"), key).alias("visitor"), F.regexp_extract("dest_url", r"(?s)^([^?#]*)", 1).alias("url"),
         "visit_date", "ad_revenue", F.col("shared_user_agent").alias("user_agent"), "country_code", "language_code",
         F.col("shared_search_word").alias("search_word"), "duration")
+
+
+# --------------------------------------------------------------------------- jobs
+
+
+def run_visit_log_release(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """The release under ``key``; without one, under a new random key, so that it can't be matched with other releases."""
+    return visit_log_release(load_visit_log(spark, tables_dir), key or secrets.token_bytes(32))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.agents import BROWSER_RULES, UNKNOWN_BROWSER, browser_label
 from tally.functions.dates import month_name, parse_iso_date, year_month_name
-from tally.functions.text import field, is_decimal_number, is_int32, split_fields
+from tally.functions.text import FIELD_DELIMITER, field, is_decimal_number, is_int32, split_fields
 from tally.operators.compute_once import with_computed
 from tally.operators.topk import top_k
 from tally.session import scratch_path
@@ -164,6 +164,26 @@ def visit_log_parse(lines: DataFrame) -> DataFrame:
     return well_formed_visits(judged_lines(lines))
 
 
+def visit_log_repair(lines: DataFrame) -> DataFrame:
+    """Visits from lines that have too many fields because their user agent contains commas.
+
+    The first four and the last four fields are taken as they are; those between are the user
+    agent. A line gives a row if its date and numbers are then right, and none otherwise.
+    Such a line never gives a row in :func:`visit_log_parse` as well.
+    """
+    f, extra = F.col("fields"), F.size("fields") - CLEAN_FIELD_COUNT
+    agent = F.array_join(F.slice(f, USER_AGENT + 1, extra + 1), FIELD_DELIMITER)
+    behind = lambda index: F.get(f, index + extra)
+    return (with_fields(lines).where(extra > 0)
+            .select("file", field(f, SOURCE_IP).alias("source_ip"), field(f, DEST_URL).alias("dest_url"),
+                    parse_iso_date(field(f, VISIT_DATE)).alias("visit_date"), field(f, AD_REVENUE).alias("ad_revenue"),
+                    agent.alias("user_agent"), behind(COUNTRY_CODE).alias("country_code"),
+                    behind(LANGUAGE_CODE).alias("language_code"), behind(SEARCH_WORD).alias("search_word"),
+                    behind(DURATION).alias("duration"))
+            .where(F.col("visit_date").isNotNull() & is_decimal_number(F.col("ad_revenue")) & is_int32(F.col("duration")))
+            .withColumns({"ad_revenue": F.col("ad_revenue").cast("double"), "duration": F.col("duration").cast("int")}))
+
+
 def malformed_visit_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot become a visit row, each with the first check it fails."""
     return malformed_lines(judged_lines(lines))
@@ -395,6 +415,13 @@ def run_visit_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(visit_log_parse(lines).schema).parquet(f"{folder}/visits")
 
 
+def run_visit_log_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the recovered visits as a table that can be read together with the parsed ones; return its rows."""
+    repaired, path = visit_log_repair(load_visit_log(spark, tables_dir)), scratch_path(spark, "repaired-visits")
+    repaired.write.parquet(path)
+    return spark.read.schema(repaired.schema).parquet(path)
+
+
 def run_malformed_visit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed_visit_lines(load_visit_log(spark, tables_dir))
 
