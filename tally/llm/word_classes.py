@@ -7,12 +7,13 @@ takes its new class, and each chunk gets back the classes of its words.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.tables import stored
@@ -109,6 +110,16 @@ def spread_chunks(chunks: DataFrame) -> DataFrame:
             .repartition(n, "chunk").persist(StorageLevel.DISK_ONLY))
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so when the driver's garbage collector finds that nothing uses them, which
+    may take longer than all sweeps together.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def cluster_words(chunks: DataFrame, types: int, places: int, end: np.uint64, seeds: np.ndarray, seed_classes: np.ndarray,
                   classes: int, sweeps: int = 8) -> tuple[DataFrame, np.ndarray]:
     """``word`` and ``class`` of all words, and how often each class follows each other.
@@ -208,6 +219,8 @@ def cluster_words(chunks: DataFrame, types: int, places: int, end: np.uint64, se
             given = stored(counted.where("block >= 0").groupBy("block").applyInArrow(chooser(between, sweep), _CLASSES),
                            "word-classes")
         counted.unpersist()
+        del counted
+        free_shuffles(spark)
     chunks.unpersist()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
