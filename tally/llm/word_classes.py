@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.tables import stored
+from tally.llm.tables import stored, stored_by
 
 CHUNK_TOKENS = 1 << 20
 BLOCK_WORDS = 1 << 14
@@ -104,10 +104,8 @@ def _chunk(held: list[np.ndarray], end: np.uint64) -> pa.RecordBatch:
 
 
 def spread_chunks(chunks: DataFrame) -> DataFrame:
-    """``chunks`` with a number each, kept where they are, so that sweeps move classes and counts but no text."""
-    n = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (chunks.withColumn("chunk", F.monotonically_increasing_id())
-            .repartition(n, "chunk").persist(StorageLevel.DISK_ONLY))
+    """``chunks`` with a number each, stored by it, so that sweeps move classes and counts but no text."""
+    return stored_by(chunks.withColumn("chunk", F.monotonically_increasing_id()), "coded-texts", "chunk")
 
 
 def free_shuffles(spark: SparkSession) -> None:
@@ -221,7 +219,6 @@ def cluster_words(chunks: DataFrame, types: int, places: int, end: np.uint64, se
         counted.unpersist()
         del counted
         free_shuffles(spark)
-    chunks.unpersist()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
