@@ -23,6 +23,7 @@ from tally.llm.texts import pieces
 from tally.llm.word_ids import WordIds
 
 _NO_RANK = 1 << 30
+_PIECE = 1 << 18  # bytes of text encoded at once
 
 
 def byte_letters() -> list[str]:
@@ -148,7 +149,7 @@ def with_ids(docs: DataFrame, load: Callable, tokenizer: str, text: str = "text"
         encoder = load(content.value)
         for batch in batches:
             # One small result per piece, so that the ids of a whole batch are never held at once.
-            for piece in pieces(pa.RecordBatch.from_arrays([batch], names=["text"])):
+            for piece in pieces(pa.RecordBatch.from_arrays([batch], names=["text"]), max_bytes=_PIECE):
                 rows = encoder.encode([t or "" for t in piece.column("text").to_pylist()])
                 yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32),
                                                np.concatenate(rows).view(np.int32))

@@ -190,6 +190,8 @@ def label_languages(docs: DataFrame, model: ByteTagger | None, text: str = "text
     docs = docs.drop(lang_pred, score)
     if not labels:
         return docs.withColumns({lang_pred: F.lit(UNKNOWN), score: F.lit(0.0)})
+    # Spark copies deterministic functions into later filters on the new columns and runs them again there.
+    tag = tag.asNondeterministic()
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     found = "_language"
     while found in docs.columns:

@@ -185,6 +185,12 @@ def test_language_on_held_out_documents(spark, sf_dir):
     assert np.mean([r.lang == r.lang_pred for r in held_out]) > 0.97
 
 
+def test_languages_are_found_once_when_rows_are_filtered_by_them(spark, odd_docs):
+    named = language_id.label_languages(odd_docs, language_id.ByteTagger(["en", "fr"]))
+    kept = named.where((F.col("lang_pred") != "und") & (F.col("score") >= 0.5))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_language_of_odd_texts(spark, odd_docs):
     assert {r.lang_pred for r in language_id.label_languages(odd_docs, None).collect()} == {"und"}
     model = language_id.ByteTagger(["en", "fr"])
