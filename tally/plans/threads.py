@@ -39,6 +39,14 @@ def question_threads(posts: DataFrame) -> DataFrame:
         "post_id", "title", "body", "tags", F.coalesce(listed, none).alias("answers"))
 
 
+def _next_scores(scores: DataFrame, links: DataFrame, authors: DataFrame) -> DataFrame:
+    """Scores after one step. All joins are shuffled: a broadcast would pass all scores through the driver each time."""
+    passed = (links.join(scores.hint("merge"), F.col("asker") == F.col("user_id"))
+              .groupBy("answerer").agg(F.sum(F.col("part") * F.col("score")).alias("gained")))
+    return authors.join(passed.hint("merge"), F.col("user_id") == F.col("answerer"), "left").select(
+        "user_id", "answers", (1 + F.coalesce("gained", F.lit(0.0))).alias("score"))
+
+
 def expert_rank(posts: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """``user_id``, number of ``answers`` and ``score`` of all authors who ask or answer each other.
 
@@ -65,19 +73,13 @@ def expert_rank(posts: DataFrame, damping: float = DAMPING, tolerance: float = T
                .union(pairs.select("asker", F.lit(0).cast("long"))).groupBy("user_id").agg(F.sum("n").alias("answers"))
                .checkpoint(eager=True))
 
-    def step(scores: DataFrame) -> DataFrame:
-        passed = (links.join(scores, F.col("asker") == F.col("user_id"))
-                  .groupBy("answerer").agg(F.sum(F.col("part") * F.col("score")).alias("gained")))
-        return authors.join(passed, F.col("user_id") == F.col("answerer"), "left").select(
-            "user_id", "answers", (1 + F.coalesce("gained", F.lit(0.0))).alias("score"))
-
     scores = authors.withColumn("score", F.lit(1.0))
     while True:
         for _ in range(STEPS_PER_CHECK - 1):
-            scores = step(scores)
+            scores = _next_scores(scores, links, authors)
         before = scores.checkpoint(eager=True)
-        scores = step(before).checkpoint(eager=True)
-        change = scores.join(before.select("user_id", F.col("score").alias("old")), "user_id").agg(
+        scores = _next_scores(before, links, authors).checkpoint(eager=True)
+        change = scores.join(before.select("user_id", F.col("score").alias("old")).hint("merge"), "user_id").agg(
             F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("change"), F.sum("score").alias("total")).first()
         if (change["change"] or 0.0) <= tolerance:
             return scores.select("user_id", "answers", (F.col("score") / F.lit(change["total"])).alias("score"))

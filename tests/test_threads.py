@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from tally.plans.threads import expert_rank, question_threads, write_question_threads
+from tally.plans.threads import _next_scores, expert_rank, question_threads, write_question_threads
 
 POSTS = ("_Id long, _PostTypeId long, _ParentId long, _AcceptedAnswerId long, _OwnerUserId long, _Score long, "
          "_Title string, _Body string, _Tags string")
@@ -48,5 +48,13 @@ def test_expert_scores_solve_their_equation(spark):
     assert abs(sum(r.score for r in rows.values()) - 1) < 1e-9
 
 
+def test_steps_between_scores_send_no_table_through_the_driver(spark):
+    scores = spark.createDataFrame([(1, 0, 1.0), (2, 1, 1.0)], "user_id long, answers long, score double")
+    links = spark.createDataFrame([(1, 2, 0.85)], "asker long, answerer long, part double")
+    found = _next_scores(scores, links, scores.drop("score"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.user_id: r.score for r in found.collect()} == {1: 1.0, 2: 1.85}
+
+
 def test_no_posts_give_no_experts(spark):
     assert expert_rank(spark.createDataFrame([], POSTS)).count() == 0
