@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ PERCENT = 90
 GROUP = 32                # sets per group
 BLOCK = 2048              # sets of a large neighbourhood that meet in one task
 COMMON_SHARE = 1 / 1000   # shingles in more of the documents are left out of the parts
+FULL = 3                  # shingles that a part of a long set holds at least
+SURE = 28                 # equal parts expected of similar long sets; none has a chance of exp(-SURE)
 _PIECE = 4 << 20
 
 
@@ -67,6 +70,28 @@ def _bands(largest: int, percent: int) -> np.ndarray:
     return np.array(bounds)
 
 
+def _equal_parts(parts: int | np.ndarray, differ: int, shared: int) -> float | np.ndarray:
+    """Expected equal parts with ``FULL`` or more shingles of two sets cut into ``parts``.
+
+    The sets share ``shared`` shingles and differ in ``differ``, and hashes place each at random.
+    """
+    mean = max(0, shared) / parts
+    return parts * np.exp(-differ / parts) * (1 - np.exp(-mean) * (1 + mean + mean ** 2 / 2))
+
+
+@lru_cache(maxsize=None)
+def _cuts(low: int, high: int, percent: int) -> tuple[int, int, int]:
+    """Most shingles in which similar sets of a band differ, its parts, and how many of these must agree.
+
+    Bands of long sets have 0 as the last: some of their parts agree by chance, if not by count.
+    """
+    differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
+    spare = 2 + differ * (100 - percent) // 80
+    parts = np.arange(1, differ + spare)
+    enough = _equal_parts(parts, differ, low * percent // 100) >= 1.4 * SURE
+    return (differ, int(parts[enough.argmax()]), 0) if enough.any() else (differ, differ + spare, spare)
+
+
 def part_hashes(shingles: np.ndarray, first: np.ndarray, common: np.ndarray, percent: int = PERCENT):
     """(set, hash) pairs such that any two different similar sets share a hash.
 
@@ -77,6 +102,12 @@ def part_hashes(shingles: np.ndarray, first: np.ndarray, common: np.ndarray, per
     empty parts, and a set with so many also gives its parts with the common shingles,
     and if m of these are empty as well, the empty ones. Lower similarities make smaller
     parts, so m grows with them. Sets of a size near the next band give that band's parts as well.
+
+    So many parts of a long set would hold a single shingle each, which unrelated long texts
+    often share. The shingles that differ fall into parts at random and often together, so
+    long sets are cut into fewer parts, and those of under ``FULL`` shingles are left out. Similar
+    sets still agree on many; they agree on none with a chance of exp(-``SURE``) at most. A
+    set with too few rare shingles for that gives its parts with the common ones too.
     """
     size = np.diff(first)
     bounds = _bands(int(size.max(initial=1)) * 100 // percent + 1, percent)
@@ -89,23 +120,27 @@ def part_hashes(shingles: np.ndarray, first: np.ndarray, common: np.ndarray, per
     for i in np.flatnonzero(size > 0):
         reach = np.searchsorted(bounds, size[i] * 100 // percent, side="right") - 1
         for b in range(band[i], reach + 1):
-            differ = 2 * (int(bounds[b + 1]) - 1) * (100 - percent) // (100 + percent)
+            differ, parts, spare = _cuts(int(bounds[b]), int(bounds[b + 1]), percent)
             if not differ:
                 continue  # similar sets of this size are equal
-            spare = 2 + differ * (100 - percent) // 80
-            parts = differ + spare
             edges = (np.arange(parts + 1) * (2.0 ** 64 / parts)).clip(max=2.0 ** 64 - 2048).astype(np.uint64)
             cut = first[i] + np.searchsorted(shingles[first[i]:first[i + 1]], edges)
             cut[-1] = first[i + 1]
             for level, (total, held) in enumerate(levels):
-                full = held[cut[1:]] > held[cut[:-1]]
-                many_empty = (~full).sum() >= spare
-                if level and many_empty:
-                    full[:] = True
+                if spare:
+                    full = held[cut[1:]] > held[cut[:-1]]
+                    more = (~full).sum() >= spare
+                    if level and more:
+                        full[:] = True
+                else:
+                    full = held[cut[1:]] - held[cut[:-1]] >= FULL
+                    left_out = size[i] - (held[cut[-1]] - held[cut[0]])
+                    shared = max(size[i], bounds[b]) * percent // 100 - left_out
+                    more = _equal_parts(parts, differ, shared) < SURE
                 keys = mix(total[cut[1:]] - total[cut[:-1]] + mix(np.arange(parts) + (b << 32) + (level << 48)))[full]
                 out_set.append(np.full(len(keys), i))
                 out_hash.append(keys)
-                if not many_empty:
+                if not more:
                     break
     empty = [np.zeros(0, np.int64)]
     return np.concatenate(empty + out_set), np.concatenate([np.zeros(0, np.uint64)] + out_hash)

@@ -156,6 +156,28 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, size, percent, block)
     assert sorted(map(tuple, found)) == _components(texts, size, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+@pytest.mark.parametrize("common_share", [0, 0.5, 0.97])
+def test_long_sets_share_parts_only_if_similar(percent, common_share):
+    rng = np.random.default_rng(9)
+    phrases = rng.integers(0, 2**64, 20_000, np.uint64)
+    common = np.sort(rng.integers(0, 2**64, 2000, np.uint64))
+    for length in (700, 1500, 4000):
+        sets = []
+        for _ in range(40):  # unrelated texts that have some phrases in common
+            own = rng.integers(0, 2**64, length, np.uint64)
+            own[:length // 20] = rng.choice(phrases, length // 20)
+            often = rng.choice(common, min(len(common), int(length * common_share)), replace=False)
+            own[length - len(often):] = often
+            kept = rng.permutation(own)[:length * percent // 100 + 1]
+            sets += [np.unique(own), np.unique(kept)]  # the second is barely similar to the first
+        of, part = ngram_join.part_hashes(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), common, percent)
+        parts = [set(part[of == i]) for i in range(len(sets))]
+        assert all(parts[i] & parts[i + 1] for i in range(0, len(sets), 2))
+        if not common_share:
+            assert not any(parts[i] & parts[j] for i in range(0, len(sets), 2) for j in range(i + 2, len(sets)))
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://A.example.org/es/1?x", "http://example.org/en/12", "https://org/", "http://x.com/fr/a#b",
             "http://x.com/de/", "http://notorg", None, "no url", "http://casino-win.sample.net/play", "http://org"]
