@@ -21,12 +21,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_by(df: DataFrame, name: str, key: str) -> DataFrame:
-    """As ``stored``, in one bucket per shuffle partition, so that grouping by ``key`` moves no row."""
+def stored_by(df: DataFrame, name: str, key: str, **options: object) -> DataFrame:
+    """As ``stored``, in one bucket per shuffle partition, so that grouping by ``key`` moves no row.
+
+    ``options`` are those of the Parquet writer.
+    """
     spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = path.rsplit("/", 1)[1].replace("-", "_")
-    df.repartition(n, key).write.option("path", path).bucketBy(n, key).saveAsTable(table)
+    df.repartition(n, key).write.options(path=path, **options).bucketBy(n, key).saveAsTable(table)
     found = spark.table(table)
     found.schema  # resolves the table, whose entry in the catalog can go; its files stay
     spark.sql(f"DROP TABLE {table}")

@@ -21,7 +21,7 @@ from tally.llm.tables import stored, stored_by
 CHUNK_TOKENS = 1 << 20
 BLOCK_WORDS = 1 << 14
 BLOCK_PLACES = 1 << 17  # a word takes a place in each chunk that has it
-_AT_ONCE = 1 << 15  # counts weighed for all classes at once
+_AT_ONCE = 1 << 13  # counts weighed for all classes at once
 _BESIDE = "block int, chunk long, words binary, classes binary, kinds binary, beside binary, times binary"
 _CLASSES = "chunk long, block int, words binary, classes binary"
 
@@ -104,8 +104,12 @@ def _chunk(held: list[np.ndarray], end: np.uint64) -> pa.RecordBatch:
 
 
 def spread_chunks(chunks: DataFrame) -> DataFrame:
-    """``chunks`` with a number each, stored by it, so that sweeps move classes and counts but no text."""
-    return stored_by(chunks.withColumn("chunk", F.monotonically_increasing_id()), "coded-texts", "chunk")
+    """``chunks`` with a number each, stored by it, so that sweeps move classes and counts but no text.
+
+    A chunk takes megabytes, and tasks hold up to a row group at a time, so each chunk gets its own.
+    """
+    return stored_by(chunks.withColumn("chunk", F.monotonically_increasing_id()), "coded-texts", "chunk",
+                     **{"parquet.block.row.count.limit": 1})
 
 
 def free_shuffles(spark: SparkSession) -> None:

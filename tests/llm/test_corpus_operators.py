@@ -8,12 +8,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tally.llm import bpe, class_lm, jobs, language_id, line_dedup, mixing, ngram_join, quality, token_files
-from tally.llm import topk_search, url_filter
+from tally.llm import topk_search, url_filter, word_classes
+from tally.session import local_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = "ab cde fgh ij klm nop qr stu vw xyz".split()
@@ -279,6 +281,15 @@ def test_rare_words_take_the_class_of_their_neighbours(spark, monkeypatch):
             sum(model.transition[a, c] + model.emission[c] + np.log10(n + 1) for a, (c, n) in steps))
 
 
+def test_large_chunks_are_read_one_at_a_time(spark):
+    chunks = spark.range(24).select(F.expr("cast(repeat('w', 8) as binary)").alias("words"),
+                                    F.expr("cast(repeat(uuid(), 60000) as binary)").alias("tokens"))
+    kept = word_classes.spread_chunks(chunks)
+    files = [pq.ParquetFile(local_path(f)).metadata for f in kept.inputFiles()]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert groups == [1] * 24 and kept.select("chunk").distinct().count() == 24
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     texts = [f"menu\nbody {i}\n\nfoot" if i < 20 else f"foot\nown {i}" for i in range(40)] + ["menu\nbody 1"] * 3 + [None, ""]
     sources = ["big"] * 20 + [f"site{i}" for i in range(20)] + ["big"] * 3 + [None, None]
