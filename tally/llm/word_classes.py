@@ -1,8 +1,9 @@
 """Exchange clustering of a whole vocabulary, with words and texts spread over tasks.
 
-Texts are coded once in chunks that number their own words. In each sweep, chunks count
-the classes beside each word that may move and send them to the word's block; there the word
-takes its new class, and each chunk gets back the classes of its words.
+Texts are coded once in chunks that number their own words, and each block of words keeps
+a list of the words it has in each chunk. In each sweep, chunks count the classes beside each
+word that may move and send them to the word's block; there the word takes its new class, and
+each chunk gets back the classes of its words. Neither texts nor words move again.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ CHUNK_TOKENS = 1 << 20
 BLOCK_WORDS = 1 << 14
 BLOCK_PLACES = 1 << 17  # a word takes a place in each chunk that has it
 _AT_ONCE = 1 << 13  # counts weighed for all classes at once
-_BESIDE = "block int, chunk long, words binary, classes binary, kinds binary, beside binary, times binary"
-_CLASSES = "chunk long, block int, words binary, classes binary"
+_BLOCK_WORDS = "block int, chunk long, words binary"
+_BESIDE = "block int, chunk long, classes binary, kinds binary, beside binary, times binary"
+_CLASSES = "chunk long, block int, classes binary"
 
 
 def _log(x: np.ndarray) -> np.ndarray:
@@ -112,6 +114,32 @@ def spread_chunks(chunks: DataFrame) -> DataFrame:
                      **{"parquet.block.row.count.limit": 1})
 
 
+def block_spans(words: np.ndarray, shift: np.uint64) -> Iterator[tuple[int, int, int]]:
+    """Each block that has some of the sorted ``words``, and where these begin and end."""
+    block = (words >> shift).astype(np.int64)
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    for a, b in zip(starts, [*starts[1:], len(words)]):
+        yield int(block[a]), a, b
+
+
+def words_by_block(chunks: DataFrame, shift: np.uint64) -> DataFrame:
+    """The words of each chunk, stored by their block, so that sweeps needn't send them."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = np.frombuffer(row["words"], np.uint64)
+                blocks, parts = zip(*[(block, words[a:b].tobytes()) for block, a, b in block_spans(words, shift)])
+                yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array([row["chunk"]] * len(blocks), pa.int64()),
+                                                  pa.array(parts, pa.binary())], names=["block", "chunk", "words"])
+    return stored_by(chunks.select("chunk", "words").mapInArrow(split, _BLOCK_WORDS), "block-words", "block")
+
+
+def _distinct(listed: pa.Table, **places: bool) -> np.ndarray | tuple[np.ndarray, ...]:
+    """Sorted distinct words of a block, whose lists are taken in order of their chunks."""
+    words = [np.frombuffer(x, np.uint64) for x in listed.sort_by("chunk")["words"].to_pylist()]
+    return np.unique(np.concatenate(words), **places)
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps.
 
@@ -134,6 +162,7 @@ def cluster_words(chunks: DataFrame, types: int, places: int, end: np.uint64, se
     """
     spark, all_classes = chunks.sparkSession, classes + 2
     shift = np.uint64(64 - max(3, int(np.ceil(np.log2(max(types / BLOCK_WORDS, places / BLOCK_PLACES, 1))))))
+    block_words = words_by_block(chunks, shift)
 
     def movable(words: np.ndarray, of: np.ndarray, sweep: int) -> np.ndarray:
         return (words != end) & ((of >= classes) | ((words & np.uint64(1)) != np.uint64(sweep % 2)))
@@ -150,7 +179,7 @@ def cluster_words(chunks: DataFrame, types: int, places: int, end: np.uint64, se
                     of = np.where(seeds[place] == words, seed_classes[place], classes).astype(np.uint8)
                 beside = of[at].astype(np.int32)
                 pairs = np.bincount(beside[:-1] * all_classes + beside[1:], minlength=all_classes ** 2)
-                rows.append((-1, row["chunk"], b"", b"", b"", b"", pairs.astype(np.int64).tobytes()))
+                rows.append((-1, row["chunk"], b"", b"", b"", pairs.astype(np.int64).tobytes()))
                 if sweep == sweeps:
                     continue  # only the likelihood is wanted
                 moves = movable(words, of, sweep)[at]
@@ -161,23 +190,21 @@ def cluster_words(chunks: DataFrame, types: int, places: int, end: np.uint64, se
                 key, times = np.unique(key, return_counts=True)
                 word, kind = np.divmod(key, np.int32(2 * all_classes))
                 kinds = np.bincount(word, minlength=len(words)).astype(np.uint8)
-                block = (words >> shift).astype(np.int64)
-                starts = np.flatnonzero(np.diff(block, prepend=-1))
-                for a, b in zip(starts, [*starts[1:], len(words)]):
+                for block, a, b in block_spans(words, shift):
                     i, j = np.searchsorted(word, [a, b])
-                    rows.append((int(block[a]), row["chunk"], words[a:b].tobytes(), of[a:b].tobytes(), kinds[a:b].tobytes(),
+                    rows.append((block, row["chunk"], of[a:b].tobytes(), kinds[a:b].tobytes(),
                                  kind[i:j].astype(np.uint8).tobytes(), times[i:j].astype(np.uint32).tobytes()))
-            types = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
-            columns = list(zip(*rows)) or [()] * 7
+            types = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
+            columns = list(zip(*rows)) or [()] * 6
             return pa.table([pa.array(c, t) for c, t in zip(columns, types)],
-                            names=["block", "chunk", "words", "classes", "kinds", "beside", "times"])
+                            names=["block", "chunk", "classes", "kinds", "beside", "times"])
         return count
 
     def chooser(between: np.ndarray, sweep: int):
-        def choose(table: pa.Table) -> pa.Table:
-            rows = table.to_pylist()
+        def choose(counts: pa.Table, listed: pa.Table) -> pa.Table:
+            rows = counts.sort_by("chunk").to_pylist()
             read = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
-            words, first, at = np.unique(read("words", np.uint64), return_index=True, return_inverse=True)
+            words, first, at = _distinct(listed, return_index=True, return_inverse=True)
             of = read("classes", np.uint8)[first].astype(np.int64)
             key = np.repeat(at, read("kinds", np.uint8)) * (2 * all_classes) + read("beside", np.uint8)
             key, place = np.unique(key, return_inverse=True)
@@ -186,12 +213,12 @@ def cluster_words(chunks: DataFrame, types: int, places: int, end: np.uint64, se
             word, kind = np.divmod(key, 2 * all_classes)
             new = of.astype(np.uint8)
             new[moves] = best_classes(of[moves], np.searchsorted(moves, word), kind, times, between, classes)
-            cuts = np.cumsum([0] + [len(r["words"]) // 8 for r in rows])
+            cuts = np.cumsum([0] + [len(r["classes"]) for r in rows])
             block = rows[0]["block"]
-            out = [(r["chunk"], block, None, new[at[a:b]].tobytes()) for r, a, b in zip(rows, cuts, cuts[1:])]
-            out.append((-1, block, words.tobytes(), new.tobytes()))
-            return pa.table([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int32(), pa.binary(), pa.binary()])],
-                            names=["chunk", "block", "words", "classes"])
+            out = [(r["chunk"], block, new[at[a:b]].tobytes()) for r, a, b in zip(rows, cuts, cuts[1:])]
+            out.append((-1, block, new.tobytes()))  # of the block's distinct words
+            return pa.table([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int32(), pa.binary()])],
+                            names=["chunk", "block", "classes"])
         return choose
 
     def listed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,16 +245,14 @@ def cluster_words(chunks: DataFrame, types: int, places: int, end: np.uint64, se
             break
         best, kept = reached, (given, between)
         if sweep < sweeps:
-            given = stored(counted.where("block >= 0").groupBy("block").applyInArrow(chooser(between, sweep), _CLASSES),
-                           "word-classes")
+            given = stored(counted.where("block >= 0").groupBy("block").cogroup(block_words.groupBy("block"))
+                           .applyInArrow(chooser(between, sweep), _CLASSES), "word-classes")
         counted.unpersist()
         del counted
         free_shuffles(spark)
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["words"], np.int64)),
-                                                  pa.array(np.frombuffer(row["classes"], np.uint8).astype(np.int32))],
-                                                 names=["word", "class"])
-    return kept[0].where("chunk < 0").select("words", "classes").mapInArrow(listed, "word long, class int"), kept[1]
+    def classed(found: pa.Table, listed: pa.Table) -> pa.Table:
+        of = np.frombuffer(found["classes"][0].as_py(), np.uint8)
+        return pa.table({"word": _distinct(listed).view(np.int64), "class": of.astype(np.int32)})
+    words = kept[0].where("chunk < 0").groupBy("block").cogroup(block_words.groupBy("block"))
+    return words.applyInArrow(classed, "word long, class int"), kept[1]

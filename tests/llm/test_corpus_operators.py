@@ -290,6 +290,16 @@ def test_large_chunks_are_read_one_at_a_time(spark):
     assert groups == [1] * 24 and kept.select("chunk").distinct().count() == 24
 
 
+def test_blocks_of_words_are_grouped_where_they_are_stored(spark, odd_docs):
+    chunks = class_lm.count_words(odd_docs.repartition(3)).chunks
+    by_block = word_classes.words_by_block(chunks, np.uint64(61))
+    rows = by_block.orderBy("chunk", "block").collect()
+    for chunk in chunks.collect():
+        assert b"".join(r.words for r in rows if r.chunk == chunk.chunk) == chunk.words
+    assert all((np.frombuffer(r.words, np.uint64) >> np.uint64(61) == r.block).all() for r in rows)
+    assert "Exchange" not in by_block.groupBy("block").count()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     texts = [f"menu\nbody {i}\n\nfoot" if i < 20 else f"foot\nown {i}" for i in range(40)] + ["menu\nbody 1"] * 3 + [None, ""]
     sources = ["big"] * 20 + [f"site{i}" for i in range(20)] + ["big"] * 3 + [None, None]
