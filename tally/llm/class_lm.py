@@ -230,11 +230,12 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: WordCounts, text: st
     looked_up = (scored.select("row", F.posexplode(F.arrays_zip("rare", "beside")).alias("at", "x"))
                  .select("row", "at", F.col("x.rare").alias("word"), F.col("x.beside").alias("beside"))
                  .join(model.table, "word", "left")
-                 .select("row", "at", before.alias("before"), after.alias("after"), of.alias("of"), "count", log_count.alias("log"))
-                 .withColumn("before", F.when(F.col("before") == _LATER, F.lag("of").over(in_order)).otherwise(F.col("before")))
+                 # What follows from these columns is worked out once they are back with their text.
+                 .select("row", "at", "beside", of.alias("of"), "count")
+                 .withColumn("before", F.when(before == _LATER, F.lag("of").over(in_order)).otherwise(before))
                  .withColumn("chance", F.get(chances(model.emission), F.col("of")) + step(F.col("before"), F.col("of"))
-                             + F.when(F.col("after") == _LATER, 0.0).otherwise(step(F.col("of"), F.col("after"))))
-                 .groupBy("row").agg(F.count("count").alias("more"), F.sum("log").alias("log"), F.sum("chance").alias("rare_chance")))
+                             + F.when(after == _LATER, 0.0).otherwise(step(F.col("of"), after)))
+                 .groupBy("row").agg(F.count("count").alias("more"), F.sum(log_count).alias("log"), F.sum("chance").alias("rare_chance")))
     log = F.coalesce("log", F.lit(0.0))
     smoothing = float(np.log10(counts.tokens + counts.types + 1))
     return scored.join(looked_up, "row", "left").select(

@@ -300,6 +300,14 @@ def test_blocks_of_words_are_grouped_where_they_are_stored(spark, odd_docs):
     assert "Exchange" not in by_block.groupBy("block").count()._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_looked_up_columns_return_to_their_texts(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(class_lm, "HEAD_WORDS", 3)
+    counts = class_lm.count_words(odd_docs)
+    scored = class_lm.score_texts(odd_docs, class_lm.fit_class_model(counts), counts)
+    above, below = scored._jdf.queryExecution().optimizedPlan().toString().split("+- Window", 1)
+    assert "LOG10" in above and "LOG10" not in below
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     texts = [f"menu\nbody {i}\n\nfoot" if i < 20 else f"foot\nown {i}" for i in range(40)] + ["menu\nbody 1"] * 3 + [None, ""]
     sources = ["big"] * 20 + [f"site{i}" for i in range(20)] + ["big"] * 3 + [None, None]
