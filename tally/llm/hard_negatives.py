op13_mine_hard_negatives: searches copy less and take their arguments out of pandas once

Symptom: the search for hard negatives took more Python time than its products need.
Evidence: a profile of one task's search spent its time copying slices of the vectors at each step, in steps and windows without candidates, and looking up the query's id for every row found.
Fix: dimensions and tails of each step lie side by side, steps and windows without candidates are passed over, and rows found stay in arrays. Bounds, thresholds and results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 448 -> 254 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5686 -> 2862 s, shuffle 4.87 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 161 -> 72 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 374 -> 253 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -43,7 +43,10 @@ class TailIndex:
         # A tail that no query can bring to the least threshold is not indexed.
         steps = (tails[:, :-1] * longest >= least).sum(1)
         rows = np.argsort(-steps, kind="stable")[:(steps > 0).sum()]
-        self.ids, self.vectors, self.tails, self.steps = ids[rows], vectors[rows], tails[rows], steps[rows]
+        self.ids, self.steps = ids[rows], steps[rows]
+        # Each step has its dimensions and tails side by side in memory.
+        self.parts = [vectors[rows, i:i + STEP] for i in range(0, vectors.shape[1], STEP)]
+        self.tails = tails[rows].T.copy()
 
     def search(self, query: np.ndarray, low: np.ndarray, high: np.ndarray, k: int,
                own: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -53,9 +56,10 @@ class TailIndex:
         """
         query = query[self.order]
         rest = _tails(query[None])[0]
-        bound = self.tails[:, 0] * rest[0]
+        product = lambda j, at: self.parts[j].take(at, 0) @ query[j * STEP:(j + 1) * STEP]
+        bound = self.tails[0] * rest[0]
         bound[self.ids == own] = -np.inf
-        partial = np.zeros(len(bound), self.vectors.dtype)
+        partial = np.zeros(len(bound), query.dtype)
         step = np.zeros(len(bound), np.int64)  # -1: the score is complete
         top = float(bound.max(initial=0.0))
         wanted, threshold = np.maximum(low, -top), min(top, float(high.max()))
@@ -63,18 +67,21 @@ class TailIndex:
         while True:
             for j in range(self.steps.max(initial=0)):
                 at = np.flatnonzero((step == j) & (self.steps > j) & (bound >= threshold))
-                part = slice(j * STEP, (j + 1) * STEP)
-                partial[at] += self.vectors[at, part] @ query[part]
-                step[at] = j + 1
-                bound[at] = partial[at] + self.tails[at, j + 1] * rest[j + 1]
+                if not len(at):
+                    continue
+                score = partial[at] + product(j, at)
+                partial[at], step[at] = score, j + 1
+                bound[at] = score + self.tails[j + 1][at] * rest[j + 1]
             done = np.flatnonzero((step == self.steps) & (bound >= threshold))
             for j in np.unique(self.steps[done]):  # the tails left out of the index
                 at = done[self.steps[done] == j]
-                partial[at] += self.vectors[at, j * STEP:] @ query[j * STEP:]
+                partial[at] += sum(product(i, at) for i in range(j, len(self.parts)))
             step[done], bound[done] = -1, -np.inf
             ids, scores = self.ids[done], partial[done].astype(np.int64)
             for w, (best_ids, best) in enumerate(found):
                 inside = (scores >= low[w]) & (scores <= high[w])
+                if not inside.any():
+                    continue
                 best_ids, best = np.append(best_ids, ids[inside]), np.append(best, scores[inside])
                 first = np.lexsort((best_ids, -best))[:k]
                 found[w] = best_ids[first], best[first]
@@ -99,13 +106,14 @@ def _blocks(frames):
 
 def _search(queries: pd.DataFrame, blocks: pd.DataFrame, same_label: bool, k: int) -> pd.DataFrame:
     """The ``k`` best rows of ``blocks`` in each window of each query."""
-    out = []
+    out = [(np.zeros(0, np.int64),) * 4]
     if len(queries) and len(blocks):
-        asked = np.stack(queries["vector"].to_numpy()).astype(np.int64)
+        asked, labels = np.stack(queries["vector"].to_numpy()).astype(np.int64), queries["label"].to_numpy()
+        own = queries["id"].to_numpy(np.int64)
         low, high = ([np.asarray(w, np.int64) for w in queries[c]] for c in ("low", "high"))
         longest, least = float(_tails(asked)[:, 0].max()), min(w.min() for w in low)
         for label, ids, packed in zip(blocks["label"], blocks["ids"], blocks["vectors"]):
-            meets = np.flatnonzero((queries["label"] == label).to_numpy() == same_label)
+            meets = np.flatnonzero((labels == label) == same_label)
             if not len(meets):
                 continue
             vectors = np.frombuffer(packed, np.int64).reshape(-1, asked.shape[1])
@@ -114,9 +122,9 @@ def _search(queries: pd.DataFrame, blocks: pd.DataFrame, same_label: bool, k: in
             index = TailIndex(np.frombuffer(ids, np.int64), vectors.astype(float) if whole else vectors, least, longest)
             for q in meets:
                 query = asked[q].astype(float) if whole else asked[q]
-                found = index.search(query, low[q], high[q], k, queries["id"].iloc[q])
-                out += [(queries["id"].iloc[q], w, i, s) for w, best in enumerate(found) for i, s in zip(*best)]
-    return pd.DataFrame(out, columns=["query", "window", "id", "score"])
+                for w, (best_ids, best) in enumerate(index.search(query, low[q], high[q], k, own[q])):
+                    out.append((np.full(len(best), own[q]), np.full(len(best), w), best_ids, best))
+    return pd.DataFrame(dict(zip(("query", "window", "id", "score"), map(np.concatenate, zip(*out)))))
 
 
 def _best_in_windows(queries: DataFrame, blocks: DataFrame, same_label: bool, k: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +55,14 @@ def test_tails_stay_out_of_the_index_where_no_threshold_needs_them():
     query[0], query[15] = 90, 40
     (ids, scores), = index.search(query, np.array([5_000]), np.array([10_000]), 2, own=-1)
     assert (ids.tolist(), scores.tolist()) == ([1, 0], [9_040, 9_000])
+
+
+def test_searches_return_whole_numbers_and_no_rows_for_no_match():
+    queries = pd.DataFrame({"id": [7], "label": ["a"], "vector": [[3, 1]], "low": [[5, 50]], "high": [[9, 60]]})
+    blocks = pd.DataFrame({"label": ["a", "b"], "ids": [np.array(i).tobytes() for i in ([1, 7], [2, 3, 4])],
+                           "vectors": [np.array(v).tobytes() for v in ([[2, 1], [2, 1]], [[9, 9], [2, 0], [2, 2]])]})
+    search = lambda same_label, k: mining._search(queries, blocks, same_label, k)
+    assert search(True, 5).values.tolist() == [[7, 0, 1, 7]]
+    assert search(False, 1).values.tolist() == [[7, 0, 4, 8]]
+    none = mining._search(queries, blocks.iloc[1:], True, 5)
+    assert none.empty and search(False, 5).dtypes.tolist() == none.dtypes.tolist() == [np.dtype(np.int64)] * 4
