op13_mine_hard_negatives: vectors are computed once per row

Symptom: reading the vectors took more JVM time than any other step outside Python.
Evidence: the filters on a vector ran the expression it comes from again, in each of three scans, also for rows that are no anchors.
Fix: the expression runs once before the filters, and anchors are picked first.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 448 -> 254 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5686 -> 2862 s, shuffle 4.87 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 161 -> 72 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 374 -> 253 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.tables import stored
+from tally.operators.compute_once import with_computed
 
 STEP = 8           # dimensions whose products are added at once
 BLOCK_ROWS = 2048  # vectors of one index
@@ -148,6 +149,18 @@ def _best_in_windows(queries: DataFrame, blocks: DataFrame, same_label: bool, k:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def usable_rows(vectors: DataFrame, key: str, label: str, vector: str) -> DataFrame:
+    """``id``, ``label``, ``vector`` and ``dim`` of the rows that can take part.
+
+    Vectors may come from costly expressions, which run once per row whatever is asked of them here.
+    """
+    column = lambda name: F.col(f"`{name}`")
+    rows = with_computed(vectors, [], {"id": column(key).cast("long"), "label": column(label).cast("string"),
+                                       "vector": column(vector).cast("array<long>")})
+    return rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & (F.size("vector") > 0)
+                      & ~F.exists("vector", lambda x: x.isNull())).withColumn("dim", F.size("vector"))
+
+
 def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 5,
                    least_percent: int = 80, most_percent: int = 100, key: str = "vec_id", label: str = "label",
                    vector: str = "vector") -> DataFrame:
@@ -168,15 +181,11 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     """
     spark = vectors.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    column = lambda name: F.col(f"`{name}`")
-    rows = vectors.select(column(key).cast("long").alias("id"), column(label).cast("string").alias("label"),
-                          column(vector).cast("array<long>").alias("vector"), is_anchor.alias("is_anchor")).where(
-        F.col("id").isNotNull() & F.col("label").isNotNull() & (F.size("vector") > 0)
-        & ~F.exists("vector", lambda x: x.isNull())).withColumn("dim", F.size("vector"))
+    rows = usable_rows(vectors, key, label, vector)
     # Ranges of label and key split a label that holds many rows.
     blocks = stored(rows.select("dim", "label", "id", "vector").repartitionByRange(n, "label", "id")
                     .sortWithinPartitions("dim", "label", "id").mapInPandas(_blocks, _BLOCKS), "labelled-blocks")
-    anchors = stored(rows.where("is_anchor").groupBy("id").agg(F.min(F.struct("label", "vector", "dim")).alias("a"))
+    anchors = stored(usable_rows(vectors.where(is_anchor), key, label, vector).groupBy("id").agg(F.min(F.struct("label", "vector", "dim")).alias("a"))
                      .select("id", "a.*"), "anchors")
     anywhere = anchors.withColumn("low", F.array(F.lit(-_FAR))).withColumn("high", F.array(F.lit(_FAR)))
     near = stored(_best_in_windows(anywhere, blocks, True, positives), "positives")

@@ -66,3 +66,10 @@ def test_searches_return_whole_numbers_and_no_rows_for_no_match():
     assert search(False, 1).values.tolist() == [[7, 0, 4, 8]]
     none = mining._search(queries, blocks.iloc[1:], True, 5)
     assert none.empty and search(False, 5).dtypes.tolist() == none.dtypes.tolist() == [np.dtype(np.int64)] * 4
+
+
+def test_costly_vectors_are_computed_once_per_row(spark):
+    rows = spark.range(9).selectExpr("id as vec_id", "1 as label", "transform(array(id, 2), x -> x * 3) as vector")
+    found = mining.usable_rows(rows, "vec_id", "label", "vector")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("transform(") == 1
+    assert [tuple(r) for r in found.where("id = 4").collect()] == [(4, "1", [12, 6], 2)]
