op13_mine_hard_negatives: queries go through an index together

Symptom: Python time for hard negatives grows with anchors times vectors and soon outweighs all other steps.
Evidence: on 51,282 vectors the search among other labels took 21 s of task time; each query went through each index alone, in many small array operations.
Fix: up to 32 queries share each step's products. Each keeps its own threshold, bounds and windows, and leaves once its best rows are settled. The arrays for this take a few MB, whatever the size of the table.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 448 -> 254 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5686 -> 2862 s, shuffle 4.87 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 161 -> 72 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 374 -> 253 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -21,6 +21,7 @@ STEP = 8           # dimensions whose products are added at once
 BLOCK_ROWS = 2048  # vectors of one index
 TASK_BLOCKS = 8    # indexes of one task
 TASK_QUERIES = 512
+AT_ONCE = 32       # queries that go through an index together
 _SLACK = 1 + 1e-9  # norms are rounded; bounds must not fall short
 _FAR = 2 ** 62
 
@@ -55,43 +56,51 @@ class TailIndex:
 
         Ties go to the smaller id; vectors with the id ``own`` are left out.
         """
-        query = query[self.order]
-        rest = _tails(query[None])[0]
-        product = lambda j, at: self.parts[j].take(at, 0) @ query[j * STEP:(j + 1) * STEP]
-        bound = self.tails[0] * rest[0]
-        bound[self.ids == own] = -np.inf
-        partial = np.zeros(len(bound), query.dtype)
-        step = np.zeros(len(bound), np.int64)  # -1: the score is complete
-        top = float(bound.max(initial=0.0))
-        wanted, threshold = np.maximum(low, -top), min(top, float(high.max()))
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in low]
-        while True:
+        return self.search_all(query[None], [low], [high], k, np.array([own]))[0]
+
+    def search_all(self, queries: np.ndarray, low: list[np.ndarray], high: list[np.ndarray], k: int,
+                   own: np.ndarray) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+        """As ``search`` for each query, with the products of a step worked out for all of them at once."""
+        queries = queries[:, self.order]
+        rest = _tails(queries)
+        bound = rest[:, :1] * self.tails[0]
+        bound[own[:, None] == self.ids] = -np.inf
+        partial = np.zeros(bound.shape, queries.dtype)
+        step = np.zeros(bound.shape, np.int32)  # -1: the score is complete
+        top = bound.max(1, initial=0.0)
+        wanted = [np.maximum(x, -t) for x, t in zip(low, top)]
+        threshold = np.minimum(top, [float(x.max()) for x in high])
+        found = [[(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in x] for x in low]
+        left = np.arange(len(queries))  # the arrays above hold only queries that go on
+        while len(left):
             for j in range(self.steps.max(initial=0)):
-                at = np.flatnonzero((step == j) & (self.steps > j) & (bound >= threshold))
-                if not len(at):
-                    continue
-                score = partial[at] + product(j, at)
-                partial[at], step[at] = score, j + 1
-                bound[at] = score + self.tails[j + 1][at] * rest[j + 1]
-            done = np.flatnonzero((step == self.steps) & (bound >= threshold))
-            for j in np.unique(self.steps[done]):  # the tails left out of the index
-                at = done[self.steps[done] == j]
-                partial[at] += sum(product(i, at) for i in range(j, len(self.parts)))
+                live = (step == j) & (self.steps > j) & (bound >= threshold[:, None])
+                if live.any():
+                    partial += queries[:, j * STEP:(j + 1) * STEP] @ self.parts[j].T * live
+                    step += live
+                    np.copyto(bound, partial + rest[:, j + 1:j + 2] * self.tails[j + 1], where=live)
+            done = (step == self.steps) & (bound >= threshold[:, None])
+            for j in range(self.steps.min(initial=len(self.parts)), len(self.parts)):  # the tails left out of the index
+                q, at = np.nonzero(done & (self.steps <= j))
+                partial[q, at] += (queries[q, j * STEP:(j + 1) * STEP] * self.parts[j][at]).sum(1)
             step[done], bound[done] = -1, -np.inf
-            ids, scores = self.ids[done], partial[done].astype(np.int64)
-            for w, (best_ids, best) in enumerate(found):
-                inside = (scores >= low[w]) & (scores <= high[w])
-                if not inside.any():
-                    continue
-                best_ids, best = np.append(best_ids, ids[inside]), np.append(best, scores[inside])
-                first = np.lexsort((best_ids, -best))[:k]
-                found[w] = best_ids[first], best[first]
-                if len(first) == k:
-                    wanted[w] = best[first[-1]]
-            least = wanted.min(initial=np.inf)
-            if threshold <= least or not (bound >= least).any():
-                return found
-            threshold = least + (threshold - least) / 4 if threshold - least > 4 else least
+            for i, q in enumerate(left):
+                ids, scores = self.ids[done[i]], partial[i, done[i]].astype(np.int64)
+                for w, (best_ids, best) in enumerate(found[q]):
+                    inside = (scores >= low[q][w]) & (scores <= high[q][w])
+                    if not inside.any():
+                        continue
+                    best_ids, best = np.append(best_ids, ids[inside]), np.append(best, scores[inside])
+                    first = np.lexsort((best_ids, -best))[:k]
+                    found[q][w] = best_ids[first], best[first]
+                    if len(first) == k:
+                        wanted[q][w] = best[first[-1]]
+            least = np.array([wanted[q].min(initial=np.inf) for q in left])
+            on = (threshold > least) & (bound >= least[:, None]).any(1)
+            gap = threshold - least
+            threshold = np.where(gap > 4, least + gap / 4, least)[on]
+            left, queries, rest, bound, partial, step = (x[on] for x in (left, queries, rest, bound, partial, step))
+        return found
 
 
 def _blocks(frames):
@@ -121,10 +130,13 @@ def _search(queries: pd.DataFrame, blocks: pd.DataFrame, same_label: bool, k: in
             # Doubles multiply faster, but hold whole numbers up to 2^53 only.
             whole = float(np.abs(vectors).max()) * float(np.abs(asked).max()) * asked.shape[1] < 2.0 ** 53
             index = TailIndex(np.frombuffer(ids, np.int64), vectors.astype(float) if whole else vectors, least, longest)
-            for q in meets:
-                query = asked[q].astype(float) if whole else asked[q]
-                for w, (best_ids, best) in enumerate(index.search(query, low[q], high[q], k, own[q])):
-                    out.append((np.full(len(best), own[q]), np.full(len(best), w), best_ids, best))
+            for i in range(0, len(meets), AT_ONCE):
+                some = meets[i:i + AT_ONCE]
+                together = asked[some].astype(float) if whole else asked[some]
+                found = index.search_all(together, [low[q] for q in some], [high[q] for q in some], k, own[some])
+                for q, windows in zip(some, found):
+                    for w, (best_ids, best) in enumerate(windows):
+                        out.append((np.full(len(best), own[q]), np.full(len(best), w), best_ids, best))
     return pd.DataFrame(dict(zip(("query", "window", "id", "score"), map(np.concatenate, zip(*out)))))
 
 

@@ -73,3 +73,18 @@ def test_costly_vectors_are_computed_once_per_row(spark):
     found = mining.usable_rows(rows, "vec_id", "label", "vector")
     assert found._jdf.queryExecution().optimizedPlan().toString().count("transform(") == 1
     assert [tuple(r) for r in found.where("id = 4").collect()] == [(4, "1", [12, 6], 2)]
+
+
+def test_queries_find_the_same_together_as_alone():
+    rng = np.random.default_rng(3)
+    vectors = np.round(rng.normal(0, 20, (300, 20)) * np.linspace(3, 0.1, 20))
+    index = mining.TailIndex(np.arange(300), vectors, least=200.0, longest=400.0)
+    low = [np.array([200 + 100 * i, 900][:1 + i % 2]) for i in range(9)]
+    high = [x + 5_000 for x in low]
+    together = index.search_all(vectors[:9], low, high, 4, np.arange(9))
+    scores = vectors[:9] @ vectors.T
+    for i, windows in enumerate(together):
+        alone = index.search(vectors[i], low[i], high[i], 4, own=i)
+        for (ids, best), (same_ids, same), a, b in zip(windows, alone, low[i], high[i]):
+            plain = sorted((-s, v) for v, s in enumerate(scores[i]) if v != i and a <= s <= b)[:4]
+            assert list(zip(-best, ids)) == list(zip(-same, same_ids)) == plain
